@@ -4,8 +4,10 @@ Parquet files cannot be updated in place, so every change (add or drop a
 column, delete rows, reload, upsert) is a DataFrame transform written to a new
 version folder. A version counts only once Spark's job commit has written its
 ``_SUCCESS`` marker, so a reader, or a job resumed after a crash, never sees a
-half-written table. The catalog name is then pointed at the new folder in one
-metadata step. Folders live under the shared checkpoint folder that the
+half-written table. After the data, a ``_COMMITTED`` marker is written with an
+optional note (for example which extract the version applied); a version
+without it is ignored. The catalog name is then pointed at the new folder in
+one metadata step. Folders live under the shared checkpoint folder that the
 session names in ``spark.checkpoint.dir``.
 """
 
@@ -16,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+COMMITTED = "_COMMITTED"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -94,7 +97,7 @@ class VersionedTable:
         for child in list_children(self.spark, self.root):
             if child.startswith("v") and child[1:].isdigit():
                 n = int(child[1:])
-                if path_exists(self.spark, f"{self._version_path(n)}/{SUCCESS}"):
+                if path_exists(self.spark, f"{self._version_path(n)}/{COMMITTED}"):
                     out.append(n)
         return out
 
@@ -110,15 +113,28 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def notes(self) -> list[str]:
+        """The commit notes of all committed versions, oldest first."""
+        return [
+            read_marker(self.spark, f"{self._version_path(n)}/{COMMITTED}") or ""
+            for n in self.versions()
+        ]
+
+    def replace(self, df: DataFrame, note: str = "") -> DataFrame:
         """Write ``df`` as the next version and point the catalog name at it.
 
         The previous version stays on disk untouched, so a failure while
-        writing leaves the table as it was.
+        writing leaves the table as it was. A folder left by a crashed write
+        (no commit marker) is skipped, never reused.
         """
-        current = self.current_version()
-        path = self._version_path(0 if current is None else current + 1)
+        existing = [
+            int(c[1:])
+            for c in list_children(self.spark, self.root)
+            if c.startswith("v") and c[1:].isdigit()
+        ]
+        path = self._version_path(max(existing) + 1 if existing else 0)
         df.write.mode("errorifexists").parquet(path)
+        write_marker(self.spark, f"{path}/{COMMITTED}", note)
         self._register(path)
         return self.spark.read.parquet(path)
 
