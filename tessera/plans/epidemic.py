@@ -39,7 +39,7 @@ APPROX_ACCURACY = 10_000
 def case_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core case and death columns of every place-day, by place and date."""
     return (
-        case_series(spark, data_dir)
+        case_series(spark, data_dir, "total_cases", "new_cases", "total_deaths", "population")
         .select("location", "date", "total_cases", "new_cases", "total_deaths", "population")
         .orderBy("location", "date")
     )
@@ -57,7 +57,8 @@ def _fatality(df: DataFrame) -> DataFrame:
 
 def fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative deaths as a percentage of cumulative cases, every place-day."""
-    return _fatality(case_series(spark, data_dir)).orderBy("location", "date")
+    rows = case_series(spark, data_dir, "total_deaths", "total_cases")
+    return _fatality(rows).orderBy("location", "date")
 
 
 def fatality_for_location(
@@ -65,14 +66,18 @@ def fatality_for_location(
 ) -> DataFrame:
     """Fatality rate per day of places whose name contains ``pattern`` (any
     case), highest rate first."""
-    rows = case_series(spark, data_dir).where(contains_ignore_case("location", pattern))
+    rows = case_series(spark, data_dir, "total_deaths", "total_cases").where(
+        contains_ignore_case("location", pattern)
+    )
     return _fatality(rows).orderBy(F.desc_nulls_last("death_pct"), "location", "date")
 
 
 def infection_rate(spark: SparkSession, data_dir: str, location: str = "World") -> DataFrame:
     """Cumulative cases as a percentage of population for one place (name
     compared ignoring case), highest first."""
-    rows = case_series(spark, data_dir).where(equals_ignore_case("location", location))
+    rows = case_series(spark, data_dir, "total_cases", "population").where(
+        equals_ignore_case("location", location)
+    )
     return rows.select(
         "location",
         "date",
@@ -103,7 +108,8 @@ def infection_rank_in_continent(spark: SparkSession, data_dir: str) -> DataFrame
     distributed count (see :mod:`tessera.operators.ranking`), so a continent
     holding most countries is not sorted inside one task.
     """
-    peaks = country_series(spark, data_dir).groupBy("continent", "location").agg(
+    series = country_series(spark, data_dir, "total_cases", "population")
+    peaks = series.groupBy("continent", "location").agg(
         F.max("total_cases").alias("peak_cases"), F.max("population").alias("population")
     )
     shares = peaks.select(
@@ -119,7 +125,7 @@ def infection_rank_in_continent(spark: SparkSession, data_dir: str) -> DataFrame
 def deaths_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest cumulative death count per country, highest first."""
     return (
-        country_series(spark, data_dir)
+        country_series(spark, data_dir, "total_deaths")
         .groupBy("location")
         .agg(F.max("total_deaths").alias("death_count"))
         .orderBy(F.desc_nulls_last("death_count"), "location")
@@ -130,7 +136,7 @@ def deaths_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per continent, the highest cumulative deaths of any one of its
     countries: the worst country, not a continent total."""
     return (
-        country_series(spark, data_dir)
+        country_series(spark, data_dir, "total_deaths")
         .groupBy("continent")
         .agg(F.max("total_deaths").alias("death_count"))
         .orderBy(F.desc_nulls_last("death_count"), "continent")
@@ -139,7 +145,9 @@ def deaths_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _aggregate_deaths(spark: SparkSession, data_dir: str, income: bool) -> DataFrame:
     is_income = contains_ignore_case("location", "income")
-    rows = aggregate_series(spark, data_dir).where(is_income if income else ~is_income)
+    rows = aggregate_series(spark, data_dir, "total_deaths").where(
+        is_income if income else ~is_income
+    )
     return (
         rows.groupBy("location")
         .agg(F.max("total_deaths").alias("death_count"))
@@ -159,7 +167,7 @@ def deaths_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide new deaths and cases per day over countries, and their ratio."""
-    daily = country_series(spark, data_dir).groupBy("date").agg(
+    daily = country_series(spark, data_dir, "new_deaths", "new_cases").groupBy("date").agg(
         F.sum("new_deaths").cast("bigint").alias("new_deaths"),
         F.sum("new_cases").alias("new_cases"),
     )
@@ -168,7 +176,7 @@ def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide new deaths and cases over all days (countries only), one row."""
-    total = country_series(spark, data_dir).agg(
+    total = country_series(spark, data_dir, "new_deaths", "new_cases").agg(
         F.sum("new_deaths").cast("bigint").alias("new_deaths"),
         F.sum("new_cases").alias("new_cases"),
     )
@@ -178,7 +186,7 @@ def global_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def continent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """True continent totals of new cases and deaths per day, summed over countries."""
     return (
-        country_series(spark, data_dir)
+        country_series(spark, data_dir, "new_cases", "new_deaths")
         .groupBy("continent", "date")
         .agg(
             F.sum("new_cases").alias("new_cases"),
@@ -190,7 +198,7 @@ def continent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases and deaths per place and Monday-based week."""
-    series = case_series(spark, data_dir)
+    series = case_series(spark, data_dir, "new_cases", "new_deaths")
     day = F.to_date("date")
     week_start = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
     return (
@@ -207,7 +215,7 @@ def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, minimum, maximum, average and sum of daily new cases per place."""
     return (
-        case_series(spark, data_dir)
+        case_series(spark, data_dir, "new_cases")
         .groupBy("location")
         .agg(
             F.count(F.lit(1)).alias("days"),
@@ -222,7 +230,8 @@ def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_case_and_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: first day with cases, first day with deaths, days between."""
-    firsts = case_series(spark, data_dir).groupBy("location").agg(
+    series = case_series(spark, data_dir, "total_cases", "total_deaths")
+    firsts = series.groupBy("location").agg(
         F.min(F.when(F.col("total_cases") > 0, F.col("date"))).alias("first_case"),
         F.min(F.when(F.col("total_deaths") > 0, F.col("date"))).alias("first_death"),
     )
@@ -236,7 +245,8 @@ def country_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest row is taken with a hash aggregate over a struct led by the
     date, not a sorting window.
     """
-    latest = country_series(spark, data_dir).groupBy("location").agg(
+    series = country_series(spark, data_dir, "total_cases", "total_deaths", "population")
+    latest = series.groupBy("location").agg(
         F.max(
             F.struct("date", "continent", "total_cases", "total_deaths", "population")
         ).alias("r")
@@ -260,7 +270,8 @@ def fatality_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     partial sketches across tasks; it returns values of the set with a rank
     error of at most 1/10000 of the countries.
     """
-    latest = country_series(spark, data_dir).groupBy("continent", "location").agg(
+    series = country_series(spark, data_dir, "total_deaths", "total_cases")
+    latest = series.groupBy("continent", "location").agg(
         F.max(F.struct("date", "total_deaths", "total_cases")).alias("r")
     )
     pct = latest.select(
@@ -284,7 +295,7 @@ def case_death_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     Only days with both values count; NULL with fewer than two such days or
     when either series is constant.
     """
-    pairs = country_series(spark, data_dir).where(
+    pairs = country_series(spark, data_dir, "new_cases", "new_deaths").where(
         F.col("new_cases").isNotNull() & F.col("new_deaths").isNotNull()
     ).select("location", F.col("new_cases").alias("x"), F.col("new_deaths").cast("double").alias("y"))
     stats = pairs.groupBy("location").agg(
@@ -308,7 +319,7 @@ def deaths_from_cases_fit(
     both sides are partitioned on (location, date) and no window spans a
     country's whole history.
     """
-    series = country_series(spark, data_dir)
+    series = country_series(spark, data_dir, "new_deaths", "new_cases")
     deaths = series.where(F.col("new_deaths").isNotNull()).select(
         "location", "date", F.col("new_deaths").cast("double").alias("y")
     )
@@ -373,7 +384,7 @@ def aggregate_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     a continent; the continent names come from the data (a handful of rows,
     broadcast by the planner on their measured size).
     """
-    series = case_series(spark, data_dir)
+    series = case_series(spark, data_dir, "continent", "new_cases")
     countries = (
         series.where(F.col("continent").isNotNull())
         .groupBy("continent", "date")

@@ -17,48 +17,76 @@ from tessera.sources.tables import read_table
 PLACE_DAY = ["location", "date"]
 
 
-def case_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (location, date) of the daily case file, deaths as bigint.
+TEXT_NUMBERS = {"total_deaths", "new_deaths", "new_vaccinations", "total_vaccinations"}
 
-    Rows equal in place and day are exact copies, so dropping repeats on the
-    key keeps every value. Columns not used later are pruned by Catalyst
-    through the de-duplication.
+
+def _distinct_days(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per place-day with the requested columns, text numbers read.
+
+    Rows equal in place and day are exact copies, so ``distinct()`` over the
+    key and only the columns a job needs removes the repeats: a hash
+    aggregate keyed on those columns (no per-column buffers) that reads only
+    them from Parquet.
     """
-    raw = read_table(spark, data_dir, "epi_daily")
-    return raw.dropDuplicates(PLACE_DAY).select(
-        "code",
-        "continent",
-        "location",
-        "date",
-        "population",
-        "total_cases",
-        "new_cases",
-        text_whole_number("total_deaths").alias("total_deaths"),
-        text_whole_number("new_deaths").alias("new_deaths"),
+    cols = list(dict.fromkeys([*PLACE_DAY, *columns]))
+    days = raw.select(*cols).distinct()
+    return days.select(
+        *[text_whole_number(c).alias(c) if c in TEXT_NUMBERS else F.col(c) for c in cols]
     )
 
 
-def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`case_series` restricted to countries (non-NULL continent)."""
-    return case_series(spark, data_dir).where(F.col("continent").isNotNull())
+CASE_COLUMNS = (
+    "code",
+    "continent",
+    "population",
+    "total_cases",
+    "new_cases",
+    "total_deaths",
+    "new_deaths",
+)
+
+
+def case_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per (location, date) of the daily case file.
+
+    ``columns`` picks the columns beside the key (all by default); deaths are
+    read from text into bigint.
+    """
+    raw = read_table(spark, data_dir, "epi_daily")
+    days = _distinct_days(raw, columns or CASE_COLUMNS)
+    if not columns:
+        days = days.select("code", "continent", "location", "date", *CASE_COLUMNS[2:])
+    return days
 
 
-def aggregate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """:func:`case_series` restricted to countries (non-NULL continent).
+
+    The filter is on a grouping column, so Catalyst applies it below the
+    de-duplication, at the scan.
+    """
+    return case_series(spark, data_dir, "continent", *(columns or CASE_COLUMNS)).where(
+        F.col("continent").isNotNull()
+    )
+
+
+def aggregate_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """:func:`case_series` restricted to aggregate places (NULL continent)."""
-    return case_series(spark, data_dir).where(F.col("continent").isNull())
+    return case_series(spark, data_dir, "continent", *(columns or CASE_COLUMNS)).where(
+        F.col("continent").isNull()
+    )
+
 
+VACCINATION_COLUMNS = ("code", "continent", "new_vaccinations", "total_vaccinations")
 
-def vaccination_series(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def vaccination_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per (location, date) of the vaccination file, counts as bigint."""
     raw = read_table(spark, data_dir, "epi_vaccinations")
-    return raw.dropDuplicates(PLACE_DAY).select(
-        "code",
-        "continent",
-        "location",
-        "date",
-        text_whole_number("new_vaccinations").alias("new_vaccinations"),
-        text_whole_number("total_vaccinations").alias("total_vaccinations"),
-    )
+    days = _distinct_days(raw, columns or VACCINATION_COLUMNS)
+    if not columns:
+        days = days.select("code", "continent", "location", "date", *VACCINATION_COLUMNS[2:])
+    return days
 
 
 def country_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +95,8 @@ def country_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: continent (from the case file), location, date, population,
     new_vaccinations, total_cases, total_deaths.
     """
-    cases = country_series(spark, data_dir).select(
-        "continent", "location", "date", "population", "total_cases", "total_deaths"
-    )
-    vacc = vaccination_series(spark, data_dir).select(
-        "location", "date", "new_vaccinations"
-    )
+    cases = country_series(spark, data_dir, "population", "total_cases", "total_deaths")
+    vacc = vaccination_series(spark, data_dir, "new_vaccinations")
     return cases.join(vacc, PLACE_DAY, "inner")
 
 
