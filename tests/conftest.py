@@ -1,122 +1,5 @@
-"""Shared fixtures: a local Spark session, the test tables, a DuckDB oracle."""
+"""Fixtures for the tests; they live in support.py so other folders can reuse them."""
 
-from __future__ import annotations
+from support import odd_dir, small_dir, spark
 
-import datetime as dt
-import math
-import os
-import tempfile
-from collections.abc import Iterable
-from decimal import Decimal
-from pathlib import Path
-
-import duckdb
-import pytest
-from pyspark.sql import DataFrame, SparkSession
-
-TABLES = ["epi_daily", "epi_vaccinations", "order_extract", "customer_master", "product_prices"]
-
-
-def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return Path(root)
-
-
-@pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("tessera-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not (
-        session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
-    ):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(data_root() / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    """Small tables with NULLs, repeated rows and repeated keys."""
-    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else str(
-        data_root() / "odd"
-    )
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables of ``data_dir`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _canon(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, Decimal):
-        return v.normalize()
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_canon(x) for x in v)
-    return v
-
-
-def _sort_key(row: tuple) -> tuple:
-    def k(v):
-        if v is None:
-            return (0, "")
-        if isinstance(v, float):
-            return (1, f"{v:.6g}")
-        return (1, str(v))
-
-    return tuple(k(v) for v in row)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, Decimal) and isinstance(b, Decimal):
-        return a == b
-    return a == b
-
-
-def rows_match(left: Iterable[tuple], right: Iterable[tuple]) -> tuple[bool, str]:
-    a = sorted((tuple(_canon(v) for v in r) for r in left), key=_sort_key)
-    b = sorted((tuple(_canon(v) for v in r) for r in right), key=_sort_key)
-    if len(a) != len(b):
-        return False, f"row counts differ: {len(a)} vs {len(b)}"
-    for i, (x, y) in enumerate(zip(a, b)):
-        if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
-            return False, f"row {i} differs:\n  spark:  {x}\n  oracle: {y}"
-    return True, ""
-
-
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    con = duck(data_dir)
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    expected = res.fetchall()
-    assert df.columns == names, f"columns differ: {df.columns} vs {names}"
-    got = [tuple(r) for r in df.collect()]
-    ok, why = rows_match(got, expected)
-    assert ok, why
+__all__ = ["odd_dir", "small_dir", "spark"]

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from conftest import rows_match
+from support import rows_match
 
 from tessera.plans import loads, orders, sales
 from tessera.sources.tables import EPI_DAILY, EPI_VACCINATIONS, ORDER_EXTRACT

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_match
+from support import rows_match
 
 from tessera.operators.tables import VersionedTable
 from tessera.plans import epidemic, loads, orders, sales
