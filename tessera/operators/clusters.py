@@ -2,8 +2,9 @@
 
 Records and keys form a bipartite graph; its connected components are found
 by minimum-label propagation expressed as joins and hash aggregates. Each
-round, every key takes the smallest label of its records and every record
-the smallest label of its keys. A key shared by very many records is reduced
+round, every key takes the smallest label of its records, every record the
+smallest label of its keys, and then the label of its label (pointer
+jumping), so long chains of shared keys settle in few rounds. A key shared by very many records is reduced
 by partial aggregation inside each task, so a hot key never gathers its
 records in one place, and no pairs of records are ever emitted. Lineage is
 cut after every round with ``checkpoint()`` into the session's checkpoint
@@ -53,13 +54,23 @@ def connected_by_keys(
             .groupBy("node")
             .agg(F.min("key_label").alias("offered"))
         )
+        proposed = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("offered", "label")).alias("label"),
+        )
+        # Pointer jumping: a node also takes its label's label, which halves
+        # the length of chains of labels each round.
+        parents = proposed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         updated = (
-            labels.join(offered, "node", "left")
+            proposed.join(parents, "label", "left")
             .select(
                 "node",
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("moved"),
+                F.least("label", F.coalesce("grand", "label")).alias("label"),
+                "old",
             )
+            .withColumn("moved", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint()
         )
         moved = updated.where("moved").limit(1).count()

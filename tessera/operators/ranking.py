@@ -98,19 +98,22 @@ def rank_descending(
     every non-NULL value of their group and share one rank.
     """
     by = list(by)
+    # The input is read by several branches below; materialise it once so
+    # its upstream plan is not recomputed for each of them.
+    df = df.checkpoint()
     pos = value_positions(df, value, by, buckets)
     ranked_values = pos.select(
         *by,
         value,
         (F.col("_total") - F.col("_below") - F.col("_n") + 1).alias("_rank"),
     )
-    totals = pos.groupBy(*by).agg(F.max("_total").alias("_total")) if by else None
     keyed = df.join(ranked_values, [*by, value], "left")
     if by:
+        totals = df.groupBy(*by).agg(F.count(value).alias("_total"))
         keyed = keyed.join(totals, by, "left")
         nonnull = F.coalesce(F.col("_total"), F.lit(0))
     else:
-        nonnull = F.coalesce(pos.agg(F.max("_total")).scalar(), F.lit(0))
+        nonnull = df.agg(F.count(value)).scalar()
     rank = F.when(F.col(value).isNull(), nonnull + 1).otherwise(F.col("_rank"))
     return keyed.withColumn(rank_col, rank.cast("int")).drop("_rank", "_total")
 
@@ -124,7 +127,7 @@ def exact_median(
     Returns ``by..., median``; groups with no non-NULL value are absent.
     """
     by = list(by)
-    pos = value_positions(df, value, by, buckets)
+    pos = value_positions(df.checkpoint(), value, by, buckets)
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
 

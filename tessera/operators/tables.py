@@ -14,6 +14,7 @@ session names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,12 +121,19 @@ class VersionedTable:
             for n in self.versions()
         ]
 
-    def replace(self, df: DataFrame, note: str = "") -> DataFrame:
+    def replace(
+        self,
+        df: DataFrame,
+        note: str = "",
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         """Write ``df`` as the next version and point the catalog name at it.
 
-        The previous version stays on disk untouched, so a failure while
-        writing leaves the table as it was. A folder left by a crashed write
-        (no commit marker) is skipped, never reused.
+        ``check`` runs on the written files before the commit marker, so a
+        check costs a scan of the new version rather than a second
+        computation of ``df``; if it raises, the version is never committed
+        and the previous one stays current. A folder left without a commit
+        marker (failed check or crashed write) is skipped, never reused.
         """
         existing = [
             int(c[1:])
@@ -134,6 +142,8 @@ class VersionedTable:
         ]
         path = self._version_path(max(existing) + 1 if existing else 0)
         df.write.mode("errorifexists").parquet(path)
+        if check is not None:
+            check(self.spark.read.parquet(path))
         write_marker(self.spark, f"{path}/{COMMITTED}", note)
         self._register(path)
         return self.spark.read.parquet(path)

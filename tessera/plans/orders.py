@@ -94,13 +94,13 @@ def full_reload(
 ) -> DataFrame:
     """Replace the whole order table with the current state of all extracts.
 
-    Keys and required columns are checked before writing; on a violation the
-    previous version stays current. The result does not depend on the
+    Keys and required columns are checked on the written version before it
+    is committed; on a violation it is never committed and the previous
+    version stays current. The result does not depend on the
     table's previous contents.
     """
     fresh = _order_table(current_orders(spark, data_dir))
-    refuse_violations(fresh)
-    return _table(spark, root, "order_full_reload").replace(fresh)
+    return _table(spark, root, "order_full_reload").replace(fresh, check=refuse_violations)
 
 
 def date_column_swap(
