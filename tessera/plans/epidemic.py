@@ -539,3 +539,46 @@ def vaccinations_since(
         args={"continent": continent, "after": after},
     )
 
+
+
+def deaths_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak cumulative deaths per million inhabitants, per country.
+
+    The death-count reports rank countries by raw counts; this puts them on a
+    per-population footing. NULL when the population is unknown or 0.
+    """
+    peaks = country_series(spark, data_dir, "total_deaths", "population").groupBy(
+        "continent", "location"
+    ).agg(F.max("total_deaths").alias("death_count"), F.max("population").alias("population"))
+    per_million = F.try_divide(
+        F.col("death_count").cast("double"),
+        F.when(F.col("population") != 0, F.col("population")),
+    ) * 1_000_000.0
+    return peaks.select(
+        "continent", "location", "death_count", "population", per_million.alias("deaths_per_million")
+    ).orderBy(F.desc_nulls_last("deaths_per_million"), "location")
+
+
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of new cases per place (Monday-based weeks).
+
+    Each week is joined to the same place's previous calendar week (an
+    equi-join on the week shifted by seven days, so a missing week gives
+    NULL instead of comparing with an older one). growth_pct is NULL when the
+    previous week is absent or had no cases.
+    """
+    weeks = weekly_totals(spark, data_dir).select("location", "week_start", "new_cases")
+    prior = weeks.select(
+        "location",
+        F.date_add("week_start", 7).alias("week_start"),
+        F.col("new_cases").alias("prior_new_cases"),
+    )
+    joined = weeks.join(prior, ["location", "week_start"], "left")
+    change = F.col("new_cases") - F.col("prior_new_cases")
+    return joined.select(
+        "location",
+        "week_start",
+        "new_cases",
+        "prior_new_cases",
+        percent(change, "prior_new_cases").alias("growth_pct"),
+    ).orderBy("location", "week_start")

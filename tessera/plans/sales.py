@@ -666,3 +666,29 @@ def net_forecast(
         F.coalesce(F.col("seasonal_net"), F.lit(0.0)).alias("seasonal_net"),
     ).orderBy("product_type", "months_ahead")
 
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, distinct ordering customers and how many of them also
+    ordered in the previous calendar month.
+
+    Customers are reduced to distinct (customer, month) pairs first, so the
+    hot customer contributes one row per month; the previous month is an
+    equi-join on the month index shifted by one.
+    """
+    dated = current_orders(spark, data_dir).where(F.col("order_date").isNotNull())
+    month_index = F.year("order_date") * 12 + F.month("order_date") - 1
+    active = dated.select("customer_id", month_index.alias("m")).distinct()
+    before = active.select("customer_id", (F.col("m") + 1).alias("m"), F.lit(True).alias("_was"))
+    flagged = active.join(before, ["customer_id", "m"], "left")
+    per_month = flagged.groupBy("m").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("_was").alias("returning_customers"),
+    )
+    return per_month.select(
+        F.floor(F.col("m") / 12).cast("int").alias("year"),
+        ((F.col("m") % 12) + 1).cast("int").alias("month"),
+        "customers",
+        "returning_customers",
+        percent("returning_customers", "customers").alias("retention_pct"),
+    ).orderBy("year", "month")
