@@ -85,8 +85,10 @@ def refuse_violations(table: DataFrame) -> None:
         raise ConstraintViolation(f"refused: {what}")
 
 
-def _table(spark: SparkSession, root: str | None, job: str, name: str = "orders") -> VersionedTable:
-    return VersionedTable(spark, name, f"{root or new_run_dir(spark, job)}/{name}")
+def _table(spark: SparkSession, root: str | None, job: str) -> VersionedTable:
+    """The order table of ``root`` (a fresh run folder when None), registered
+    in the catalog as ``order_table``."""
+    return VersionedTable(spark, "order_table", f"{root or new_run_dir(spark, job)}/orders")
 
 
 def full_reload(
@@ -189,8 +191,8 @@ def upsert(
     rows = (staged if staged is not None else staged_orders(spark, data_dir)).dropDuplicates(
         ["order_id", "extracted_at"]
     )
-    store = VersionedTable(spark, "orders", f"{root}/orders")
-    quarantine = VersionedTable(spark, "orders_quarantine", f"{root}/quarantine")
+    store = VersionedTable(spark, "order_table", f"{root}/orders")
+    quarantine = VersionedTable(spark, "order_quarantine", f"{root}/quarantine")
     applied = {ts for note in store.notes() for ts in note.split("\n") if ts}
     extracts = [
         r["extracted_at"]
