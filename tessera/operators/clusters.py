@@ -3,8 +3,9 @@
 Records and keys form a bipartite graph; its connected components are found
 by minimum-label propagation expressed as joins and hash aggregates. Each
 round, every key takes the smallest label of its records, every record the
-smallest label of its keys, and then the label of its label (pointer
-jumping), so long chains of shared keys settle in few rounds. A key shared by very many records is reduced
+smallest label of its keys, and then the label of its label, twice
+(pointer jumping), so long chains of shared keys settle in a number of
+rounds logarithmic in their length. A key shared by very many records is reduced
 by partial aggregation inside each task, so a hot key never gathers its
 records in one place, and no pairs of records are ever emitted. Lineage is
 cut after every round with ``checkpoint()`` into the session's checkpoint
@@ -13,9 +14,13 @@ folder, so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def connected_by_keys(
     nodes: DataFrame,
@@ -43,7 +48,7 @@ def connected_by_keys(
         .withColumn("label", F.col("node"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         key_labels = (
             edges.join(labels, "node", "inner")
             .groupBy("key")
@@ -59,22 +64,23 @@ def connected_by_keys(
             F.col("label").alias("old"),
             F.least("label", F.coalesce("offered", "label")).alias("label"),
         )
-        # Pointer jumping: a node also takes its label's label, which halves
-        # the length of chains of labels each round.
-        parents = proposed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        updated = (
-            proposed.join(parents, "label", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("grand", "label")).alias("label"),
-                "old",
+        # Pointer jumping: a node also takes its label's label, twice, so a
+        # label travels four times as far along a chain each round.
+        for _ in range(2):
+            parents = proposed.select(
+                F.col("node").alias("label"), F.col("label").alias("grand")
             )
-            .withColumn("moved", F.col("label") < F.col("old"))
+            proposed = proposed.join(parents, "label", "left").select(
+                "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
+            )
+        updated = (
+            proposed.withColumn("moved", F.col("label") < F.col("old"))
             .drop("old")
             .checkpoint()
         )
         moved = updated.where("moved").limit(1).count()
         labels = updated.select("node", "label")
+        log.info("clusters: round %d, labels still moving: %s", rounds, bool(moved))
         if moved == 0:
             break
     else:

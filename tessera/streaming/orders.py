@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import TOTAL_MONEY, whole_units
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.tables import new_run_dir
-from tessera.sources.orders import ORDER_FIELDS, latest_per_order, price_list, priced
+from tessera.sources.orders import ORDER_FIELDS, latest_per_order, price_list
 from tessera.sources.tables import ORDER_EXTRACT
 from tessera.streaming.changelog import ChangeLog
 from tessera.streaming.epidemic import _read_stream, _run
@@ -43,9 +44,10 @@ def stream_order_upsert(
     quarantine = ChangeLog(spark, f"{root}/orders_quarantine", ORDER_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["order_id", "extracted_at"])
+        rows = batch.dropDuplicates(["order_id", "extracted_at"]).persist()
         quarantine.write(rows.where(F.col("customer_id").isNull()), batch_id)
         log.write(_latest(rows.where(F.col("customer_id").isNotNull())), batch_id)
+        rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return current_order_table(spark, root)
@@ -84,7 +86,9 @@ def _contribution(rows: DataFrame, prices: DataFrame, sign: int) -> DataFrame:
         whole_units("units_sold").alias("units"),
         "order_date",
     )
-    return priced(orders, prices).select(
+    joined = orders.join(prices, orders["product"] == prices["product_type"], "inner")
+    net = (F.col("units") * (F.col("unit_revenue") - F.col("unit_cost"))).cast(TOTAL_MONEY)
+    return joined.withColumn("net", net).select(
         F.year("order_date").alias("year"),
         F.month("order_date").alias("month"),
         (F.col("net") * sign).cast(TOTAL_MONEY).alias("net"),
@@ -114,6 +118,8 @@ def stream_monthly_net(
     orders_log = ChangeLog(spark, f"{root}/orders_log", ORDER_KEY)
     deltas_log = ChangeLog(spark, f"{root}/deltas_log", ["year", "month"])
 
+    small_prices = broadcast_if_small(prices)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         newest = _latest(batch.dropDuplicates(["order_id", "extracted_at"]))
         held = orders_log.read_keys(newest.select("order_id"), before_batch=batch_id)
@@ -128,9 +134,10 @@ def stream_monthly_net(
                 .drop("_held_at")
             )
             old = held.join(changed.select("order_id"), "order_id", "left_semi")
-        deltas = _contribution(changed, prices, 1)
+        changed = changed.persist()
+        deltas = _contribution(changed, small_prices, 1)
         if old is not None:
-            deltas = deltas.unionByName(_contribution(old, prices, -1))
+            deltas = deltas.unionByName(_contribution(old, small_prices, -1))
         monthly = deltas.groupBy("year", "month").agg(
             F.sum("net").cast(TOTAL_MONEY).alias("net"),
             F.sum("net_rows").alias("net_rows"),
@@ -138,6 +145,7 @@ def stream_monthly_net(
         )
         deltas_log.write(monthly, batch_id)
         orders_log.write(changed.select("order_id", "extracted_at", *ORDER_FIELDS), batch_id)
+        changed.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return current_monthly_net(spark, root)
