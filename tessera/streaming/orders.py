@@ -10,7 +10,7 @@ from tessera.operators.joins import broadcast_if_small
 from tessera.operators.tables import new_run_dir
 from tessera.sources.orders import ORDER_FIELDS, latest_per_order, price_list
 from tessera.sources.tables import ORDER_EXTRACT
-from tessera.streaming.changelog import ChangeLog
+from tessera.streaming.changelog import ChangeLog, latest_by
 from tessera.streaming.epidemic import _read_stream, _run
 
 ORDER_KEY = ["order_id"]
@@ -30,6 +30,7 @@ def stream_order_upsert(
     root: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep the order table current from extract files arriving in ``source_dir``.
 
@@ -40,7 +41,7 @@ def stream_order_upsert(
     loses nor repeats rows.
     """
     stream = _read_stream(spark, source_dir, ORDER_EXTRACT, file_glob, max_files_per_trigger)
-    log = ChangeLog(spark, f"{root}/orders_log", ORDER_KEY)
+    log = ChangeLog(spark, f"{root}/orders_log", ORDER_KEY, latest_by(ORDER_KEY, "extracted_at"))
     quarantine = ChangeLog(spark, f"{root}/orders_quarantine", ORDER_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +49,8 @@ def stream_order_upsert(
         quarantine.write(rows.where(F.col("customer_id").isNull()), batch_id)
         log.write(_latest(rows.where(F.col("customer_id").isNotNull())), batch_id)
         rows.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return current_order_table(spark, root)
@@ -104,6 +107,7 @@ def stream_monthly_net(
     root: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Monthly net revenue kept current as order extracts stream in.
 
@@ -115,8 +119,10 @@ def stream_monthly_net(
     latest values. The monthly figure is the sum of the logged deltas.
     """
     stream = _read_stream(spark, source_dir, ORDER_EXTRACT, file_glob, max_files_per_trigger)
-    orders_log = ChangeLog(spark, f"{root}/orders_log", ORDER_KEY)
-    deltas_log = ChangeLog(spark, f"{root}/deltas_log", ["year", "month"])
+    orders_log = ChangeLog(
+        spark, f"{root}/orders_log", ORDER_KEY, latest_by(ORDER_KEY, "extracted_at")
+    )
+    deltas_log = ChangeLog(spark, f"{root}/deltas_log", ["year", "month"], _sum_deltas)
 
     small_prices = broadcast_if_small(prices)
 
@@ -146,11 +152,24 @@ def stream_monthly_net(
         deltas_log.write(monthly, batch_id)
         orders_log.write(changed.select("order_id", "extracted_at", *ORDER_FIELDS), batch_id)
         changed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            orders_log.compact(batch_id)
+            deltas_log.compact(batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return current_monthly_net(spark, root)
 
 
+def _sum_deltas(log: DataFrame) -> DataFrame:
+    """Merge rule of the deltas log: one summed delta per month."""
+    return log.groupBy("year", "month").agg(
+        F.max("batch_id").alias("batch_id"),
+        F.sum("net").cast(TOTAL_MONEY).alias("net"),
+        F.sum("net_rows").alias("net_rows"),
+        F.sum("rows").alias("rows"),
+    )
+
+
 def current_monthly_net(spark: SparkSession, root: str) -> DataFrame:
     log = ChangeLog(spark, f"{root}/deltas_log", ["year", "month"]).read()
     totals = log.groupBy("year", "month").agg(

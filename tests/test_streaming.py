@@ -77,3 +77,55 @@ def test_order_streams_equal_batch_with_out_of_order_extracts(spark, odd_dir):
     monthly = order_streams.stream_monthly_net(spark, str(work / "in"), prices, str(work / "net"))
     expected = sales.monthly_net(spark, odd_dir)
     assert rows_match(monthly.collect(), expected.collect())[0]
+
+
+def test_streams_give_the_same_tables_when_compacting_every_batch(spark, odd_dir):
+    work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    staged = spark.read.schema(ORDER_EXTRACT).parquet(f"{odd_dir}/order_extract.parquet")
+    parts = [
+        F.col("extracted_at") >= "2021-01-01",
+        F.col("extracted_at") < "2020-01-01",
+        F.col("extracted_at").between("2020-01-01", "2020-06-30 23:59:59"),
+    ]
+    _split_into_files(spark, staged, ORDER_EXTRACT, work / "in", parts)
+    table = order_streams.stream_order_upsert(
+        spark, str(work / "in"), str(work / "upsert"), compact_every=1
+    )
+    prices = spark.read.parquet(f"{odd_dir}/product_prices.parquet")
+    order_streams.stream_monthly_net(
+        spark, str(work / "in"), prices, str(work / "net"), compact_every=1
+    )
+    # A later file arrives after the restart; the compacted base plus the new
+    # batch must still give the batch figures.
+    _split_into_files(
+        spark, staged, ORDER_EXTRACT, work / "more",
+        [F.col("extracted_at").between("2020-07-01", "2020-12-31 23:59:59")],
+    )
+    (work / "more" / "batch000.parquet").rename(work / "in" / "batch900.parquet")
+    table = order_streams.stream_order_upsert(
+        spark, str(work / "in"), str(work / "upsert"), compact_every=1
+    )
+    monthly = order_streams.stream_monthly_net(
+        spark, str(work / "in"), prices, str(work / "net"), compact_every=1
+    )
+    assert list((work / "upsert").glob("orders_log_base/upto=*"))
+    assert rows_match(table.collect(), orders.upsert(spark, odd_dir).collect())[0]
+    assert rows_match(monthly.collect(), sales.monthly_net(spark, odd_dir).collect())[0]
+
+    cases = spark.read.schema(EPI_DAILY).parquet(f"{odd_dir}/epi_daily.parquet")
+    vacc = spark.read.schema(EPI_VACCINATIONS).parquet(f"{odd_dir}/epi_vaccinations.parquet")
+    halves = [F.col("date") >= "2021-06-01", F.col("date") < "2021-06-01"]
+    _split_into_files(spark, cases, EPI_DAILY, work / "cases", halves)
+    _split_into_files(spark, vacc, EPI_VACCINATIONS, work / "vacc", halves)
+    loaded = epi_streams.stream_case_load(
+        spark, str(work / "cases"), str(work / "case_state"), compact_every=1
+    )
+    batch = loads.load_cases(spark, odd_dir).table
+    assert rows_match(loaded.collect(), batch.select(*loaded.columns).collect())[0]
+    running = epi_streams.stream_vaccination_running(
+        spark, str(work / "cases"), str(work / "vacc"), str(work / "vacc_state"), compact_every=1
+    )
+    from tessera.plans import epidemic
+
+    expected = epidemic.cumulative_vaccinations(spark, odd_dir).select(*running.columns)
+    assert rows_match(running.collect(), expected.collect())[0]
