@@ -42,8 +42,9 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
 
 def _split_by_key(
     raw: DataFrame, key: list[str], checks: list[tuple[Column, str]]
-) -> tuple[DataFrame, DataFrame]:
-    """(loadable rows, quarantined rows with ``reason``) of ``raw``.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(loadable rows, quarantined rows with ``reason``, the cached per-key
+    split to unpersist once both are written) of ``raw``.
 
     Rows of a key whose distinct rows differ are all quarantined as
     conflicting; other rows are quarantined by the first failing check.
@@ -58,10 +59,12 @@ def _split_by_key(
         .dropDuplicates()
         .withColumn("reason", F.lit(CONFLICT))
     )
-    flagged = single.withColumn("reason", _reason(checks))
+    # Both the table and the quarantine are written from this; keep it for
+    # the two writes instead of reading and aggregating the file twice.
+    flagged = single.withColumn("reason", _reason(checks)).persist()
     good = flagged.where(F.col("reason").isNull()).drop("reason")
     bad = flagged.where(F.col("reason").isNotNull()).unionByName(conflicting)
-    return good, bad
+    return good, bad, flagged
 
 
 def _store(spark: SparkSession, root: str | None, job: str, name: str) -> VersionedTable:
@@ -82,12 +85,13 @@ def load_cases(
         (F.col("location").isNull() | F.col("date").isNull(), "missing_key"),
         *_text_checks(["total_deaths", "new_deaths"]),
     ]
-    good, bad = _split_by_key(raw, key, checks)
+    good, bad, cached = _split_by_key(raw, key, checks)
     typed = good.withColumns(
         {c: text_whole_number(c) for c in ["total_deaths", "new_deaths"]}
     )
     table = _store(spark, root, "epi_cases_load", "epi_cases").replace(typed)
     quarantine = _store(spark, root, "epi_cases_load", "epi_cases_quarantine").replace(bad)
+    cached.unpersist()
     return LoadResult(table, quarantine)
 
 
@@ -104,11 +108,12 @@ def load_vaccinations(
         (F.col("location").isNull() | F.col("date").isNull(), "missing_key"),
         *_text_checks(counts),
     ]
-    good, bad = _split_by_key(raw, key, checks)
+    good, bad, cached = _split_by_key(raw, key, checks)
     typed = good.withColumns({c: text_whole_number(c) for c in counts})
     job = "epi_vaccinations_load"
     table = _store(spark, root, job, "epi_vaccinations_typed").replace(typed)
     quarantine = _store(spark, root, job, "epi_vaccinations_quarantine").replace(bad)
+    cached.unpersist()
     return LoadResult(table, quarantine)
 
 
@@ -148,7 +153,7 @@ def load_order_extracts(
         part = read_declared(spark, p, ORDER_EXTRACT)
         raw = part if raw is None else raw.unionByName(part)
     distinct_rows = raw.dropDuplicates(["order_id", "extracted_at"])
-    flagged = distinct_rows.withColumn("reason", _reason(_order_null_checks()))
+    flagged = distinct_rows.withColumn("reason", _reason(_order_null_checks())).persist()
     good = flagged.where(F.col("reason").isNull()).select(
         "order_id",
         "customer_id",
@@ -166,6 +171,7 @@ def load_order_extracts(
     )
     table = staging.replace(appended)
     quarantine = _store(spark, root, job, "order_staging_quarantine").replace(bad)
+    flagged.unpersist()
     return LoadResult(table, quarantine)
 
 
