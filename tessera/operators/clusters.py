@@ -3,13 +3,20 @@
 Records and keys form a bipartite graph; its connected components are found
 by minimum-label propagation expressed as joins and hash aggregates. Each
 round, every key takes the smallest label of its records, every record the
-smallest label of its keys, and then the label of its label, twice
-(pointer jumping), so long chains of shared keys settle in a number of
-rounds logarithmic in their length. A key shared by very many records is reduced
+smallest label of its keys, every label takes the smallest label offered to
+any record that holds it (hooking, so whole groups merge at once), and then
+every record takes the label of its label, twice (pointer jumping). Long
+chains of shared keys therefore settle in a few rounds rather than one round
+per link. A key shared by very many records is reduced
 by partial aggregation inside each task, so a hot key never gathers its
-records in one place, and no pairs of records are ever emitted. Lineage is
-cut after every round with ``checkpoint()`` into the session's checkpoint
-folder, so a lost executor recomputes at most one round.
+records in one place, and no pairs of records are ever emitted.
+
+Each round's labels are written as Parquet to a scratch folder under the
+session's shared checkpoint folder and read back. That cuts the lineage (a
+lost executor recomputes at most one round) and, unlike ``checkpoint()``,
+hands the optimizer a plain file scan: a checkpointed plan keeps the
+statistics and inferred constraints of the plan it replaced, and across
+rounds those grow until planning alone takes longer than the work.
 """
 
 from __future__ import annotations
@@ -19,6 +26,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.tables import new_run_dir, remove_own_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -35,18 +44,26 @@ def connected_by_keys(
     ``key_col``) pairs, NULL keys ignored. Returns ``node_col, cluster_id``
     with one row per distinct node.
     """
-    edges = (
+    spark = nodes.sparkSession
+    scratch = new_run_dir(spark, "clusters")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        path = f"{scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    edges = materialise(
         links.where(F.col(key_col).isNotNull())
         .select(F.col(node_col).alias("node"), F.col(key_col).alias("key"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
     )
-    labels = (
+    labels = materialise(
         nodes.select(F.col(node_col).alias("node"))
         .where(F.col("node").isNotNull())
         .distinct()
-        .withColumn("label", F.col("node"))
-        .checkpoint()
+        .withColumn("label", F.col("node")),
+        "round-0",
     )
     for rounds in range(1, max_rounds + 1):
         key_labels = (
@@ -59,10 +76,30 @@ def connected_by_keys(
             .groupBy("node")
             .agg(F.min("key_label").alias("offered"))
         )
-        proposed = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
+        offers = labels.join(offered, "node", "left")
+        # Hooking: every node labelled L hands its best offer to L itself, so
+        # the whole group moves to the smallest label any member sees, not
+        # just the members next to it. Partial aggregation folds a big group
+        # inside each task before the shuffle.
+        hooks = (
+            offers.where(F.col("offered") < F.col("label"))
+            .groupBy("label")
+            .agg(F.min("offered").alias("hook"))
+        )
+        own_hooks = hooks.select(F.col("label").alias("node"), F.col("hook").alias("own_hook"))
+        proposed = (
+            offers.join(hooks, "label", "left")
+            .join(own_hooks, "node", "left")
+            .select(
+                "node",
+                F.col("label").alias("old"),
+                F.least(
+                    "label",
+                    F.coalesce("offered", "label"),
+                    F.coalesce("hook", "label"),
+                    F.coalesce("own_hook", "label"),
+                ).alias("label"),
+            )
         )
         # Pointer jumping: a node also takes its label's label, twice, so a
         # label travels four times as far along a chain each round.
@@ -73,11 +110,11 @@ def connected_by_keys(
             proposed = proposed.join(parents, "label", "left").select(
                 "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
             )
-        updated = (
-            proposed.withColumn("moved", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint()
+        updated = materialise(
+            proposed.select("node", "label", (F.col("label") < F.col("old")).alias("moved")),
+            f"round-{rounds}",
         )
+        remove_own_dir(spark, f"{scratch}/round-{rounds - 1}")
         moved = updated.where("moved").limit(1).count()
         labels = updated.select("node", "label")
         log.info("clusters: round %d, labels still moving: %s", rounds, bool(moved))
@@ -85,4 +122,5 @@ def connected_by_keys(
             break
     else:
         raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
+    remove_own_dir(spark, f"{scratch}/edges")
     return labels.select(F.col("node").alias(node_col), F.col("label").alias("cluster_id"))

@@ -65,6 +65,13 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run."""
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):

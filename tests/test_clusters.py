@@ -51,3 +51,53 @@ def test_clusters_match_union_find(spark, odd_dir):
     }
     assert got == expected
     assert any(size > 1 for _, size in got.values())
+
+
+def test_long_chains_settle_and_match_union_find(spark):
+    """Chains need many rounds; each round must plan as fast as the first."""
+    import random
+
+    from tessera.operators.clusters import connected_by_keys
+
+    rng = random.Random(7)
+    ids = list(range(1, 1201))
+    rng.shuffle(ids)
+    links = []
+    # Three chains of 400 records each: neighbours share one key, so the
+    # smallest id sits somewhere in the middle of a long path.
+    for c in range(3):
+        chain = ids[c * 400 : (c + 1) * 400]
+        for i in range(len(chain) - 1):
+            links.append((chain[i], f"c{c}-{i}"))
+            links.append((chain[i + 1], f"c{c}-{i}"))
+    # A hub key shared by many records, records with only NULL keys, and a
+    # repeated link.
+    links += [(5000 + i, "hub") for i in range(50)]
+    links += [(6000, None), (6001, None), (5000, "hub")]
+    node_ids = sorted({n for n, _ in links})
+    nodes = spark.createDataFrame([(n,) for n in node_ids], "id long")
+    edges = spark.createDataFrame(links, "id long, key string")
+    got = {
+        r["id"]: r["cluster_id"]
+        for r in connected_by_keys(nodes, edges, "id", "key").collect()
+    }
+
+    parent = {n: n for n in node_ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for n, k in links:
+        if k is None:
+            continue
+        if k in first:
+            a, b = find(first[k]), find(n)
+            parent[max(a, b)] = min(a, b)
+        else:
+            first[k] = n
+    assert got == {n: find(n) for n in node_ids}
+    assert len(set(got.values())) == 3 + 1 + 2
