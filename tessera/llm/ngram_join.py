@@ -347,6 +347,16 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def one_of_each_group(docs: DataFrame, ngram: int = 4, percent: int = 85) -> DataFrame:
+    """``docs`` with only the smallest id of each component.
+
+    Rows without an id or without words stay.
+    """
+    found = similar_components(docs, ngram, percent)
+    others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of the ``documents`` table at 85 % of four-word shingles."""
     return similar_components(spark.read.parquet(f"{data_dir}/documents.parquet"))
