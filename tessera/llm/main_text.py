@@ -192,8 +192,12 @@ def main_text(html: str | None) -> str:
         kept = shares[article] * 10 >= shares.max()
     elif weight.any():
         first, last = np.flatnonzero(weight)[[0, -1]]
-        while first and lines[first - 1].heading:
+        # Smoothing pulls down the paragraphs at a region's edges.
+        alike = 2 * plain >= np.median(plain[weight > 0])
+        while first and (lines[first - 1].heading or alike[first - 1]):
             first -= 1
+        while last + 1 < len(lines) and alike[last + 1]:
+            last += 1
         place = np.arange(len(lines))
         mostly_links = np.array([2 * x.linked > len(x.text) for x in lines])
         kept = (place >= first) & (place <= last) & ~mostly_links
