@@ -46,11 +46,16 @@ def _split_by_key(
     """(loadable rows, quarantined rows with ``reason``, the cached per-key
     split to unpersist once both are written) of ``raw``.
 
-    Rows of a key whose distinct rows differ are all quarantined as
-    conflicting; other rows are quarantined by the first failing check.
+    Rows without a whole key are quarantined first. Rows of a key whose
+    distinct rows differ are all quarantined as conflicting; other rows are
+    quarantined by the first failing check.
     """
-    cols = raw.columns
-    whole = F.struct(*cols)
+    no_key = F.lit(False)
+    for c in key:
+        no_key = no_key | F.col(c).isNull()
+    missing = raw.where(no_key).dropDuplicates().withColumn("reason", F.lit("missing_key"))
+    raw = raw.where(~no_key)
+    whole = F.struct(*raw.columns)
     per_key = raw.groupBy(*key).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
     single = per_key.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select("_lo.*")
     conflicting_keys = per_key.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*key)
@@ -63,7 +68,7 @@ def _split_by_key(
     # the two writes instead of reading and aggregating the file twice.
     flagged = single.withColumn("reason", _reason(checks)).persist()
     good = flagged.where(F.col("reason").isNull()).drop("reason")
-    bad = flagged.where(F.col("reason").isNotNull()).unionByName(conflicting)
+    bad = flagged.where(F.col("reason").isNotNull()).unionByName(conflicting).unionByName(missing)
     return good, bad, flagged
 
 
@@ -81,10 +86,7 @@ def load_cases(
     """Load the daily case file into the typed table ``epi_cases``."""
     raw = read_declared(spark, path or table_path(data_dir, "epi_daily"), EPI_DAILY)
     key = ["location", "date"]
-    checks = [
-        (F.col("location").isNull() | F.col("date").isNull(), "missing_key"),
-        *_text_checks(["total_deaths", "new_deaths"]),
-    ]
+    checks = _text_checks(["total_deaths", "new_deaths"])
     good, bad, cached = _split_by_key(raw, key, checks)
     typed = good.withColumns(
         {c: text_whole_number(c) for c in ["total_deaths", "new_deaths"]}
@@ -104,11 +106,7 @@ def load_vaccinations(
     )
     key = ["location", "date"]
     counts = ["new_vaccinations", "total_vaccinations"]
-    checks = [
-        (F.col("location").isNull() | F.col("date").isNull(), "missing_key"),
-        *_text_checks(counts),
-    ]
-    good, bad, cached = _split_by_key(raw, key, checks)
+    good, bad, cached = _split_by_key(raw, key, _text_checks(counts))
     typed = good.withColumns({c: text_whole_number(c) for c in counts})
     job = "epi_vaccinations_load"
     table = _store(spark, root, job, "epi_vaccinations_typed").replace(typed)
@@ -143,8 +141,8 @@ def load_order_extracts(
     """Append staged order extracts to the typed staging table.
 
     Each file is checked against the declared layout before anything is
-    read. Rows equal in order id and extract are copies and count once; rows
-    without an order id or customer id go to the quarantine with the reason.
+    read. Equal rows are copies and count once; rows without an order id or
+    customer id join the quarantine with the reason, where earlier loads' rows stay.
     Units are rounded half away from zero; everything else is kept as typed.
     """
     paths = paths or [table_path(data_dir, "order_extract")]
@@ -152,7 +150,7 @@ def load_order_extracts(
     for p in paths:
         part = read_declared(spark, p, ORDER_EXTRACT)
         raw = part if raw is None else raw.unionByName(part)
-    distinct_rows = raw.dropDuplicates(["order_id", "extracted_at"])
+    distinct_rows = raw.dropDuplicates()
     flagged = distinct_rows.withColumn("reason", _reason(_order_null_checks())).persist()
     good = flagged.where(F.col("reason").isNull()).select(
         "order_id",
@@ -166,11 +164,11 @@ def load_order_extracts(
     job = "order_extract_load"
     staging = _store(spark, root, job, "order_staging")
     previous = staging.read()
-    appended = good if previous is None else previous.unionByName(good).dropDuplicates(
-        ["order_id", "extracted_at"]
-    )
-    table = staging.replace(appended)
-    quarantine = _store(spark, root, job, "order_staging_quarantine").replace(bad)
+    appended = good if previous is None else previous.unionByName(good)
+    table = staging.replace(appended.dropDuplicates())
+    rejected = _store(spark, root, job, "order_staging_quarantine")
+    earlier = rejected.read()
+    quarantine = rejected.replace(bad if earlier is None else earlier.unionByName(bad).dropDuplicates())
     flagged.unpersist()
     return LoadResult(table, quarantine)
 

@@ -30,8 +30,7 @@ class ConstraintViolation(ValueError):
 
 
 def _distinct_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Rows equal in order id and extract are exact copies.
-    return staged_orders(spark, data_dir).dropDuplicates(["order_id", "extracted_at"])
+    return staged_orders(spark, data_dir).dropDuplicates()
 
 
 def _order_table(orders: DataFrame) -> DataFrame:
@@ -105,6 +104,16 @@ def full_reload(
     return _table(spark, root, "order_full_reload").replace(fresh, check=refuse_violations)
 
 
+def _refuse_two_dates(rows: DataFrame) -> None:
+    """Raise when an order's latest extract holds rows that differ in their date."""
+    dates = rows.groupBy("order_id", "extracted_at").agg(
+        (F.count_distinct("order_date") + F.bool_or(F.col("order_date").isNull()).cast("int")).alias("n")
+    )
+    latest = dates.groupBy("order_id").agg(F.max_by("n", "extracted_at").alias("n"))
+    if clash := latest.where("n > 1").limit(1).collect():
+        raise ConstraintViolation(f"refused: two dates for order {clash[0]['order_id']}")
+
+
 def date_column_swap(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -114,9 +123,10 @@ def date_column_swap(
     row has a customer). A new ``order_date`` column is added, filled by
     order id from the order's latest staged row, and the old date column is
     dropped; ``order_date`` ends up fifth. A source with two different dates
-    for one order id is refused rather than resolved arbitrarily.
+    for one order id in its latest extract is refused before anything is written.
     """
     rows = _distinct_staged(spark, data_dir)
+    _refuse_two_dates(rows)
     earliest = rows.groupBy("order_id").agg(
         F.min(F.struct("extracted_at", *ORDER_FIELDS)).alias("_r")
     )
@@ -133,16 +143,6 @@ def date_column_swap(
     source = latest_per_order(rows).select(
         "order_id", F.col("order_date").alias("new_date")
     )
-    clashes = (
-        source.groupBy("order_id")
-        .agg(F.count_distinct(F.coalesce(F.col("new_date").cast("string"), F.lit(""))).alias("n"))
-        .where(F.col("n") > 1)
-        .limit(1)
-        .count()
-    )
-    if clashes:
-        raise ConstraintViolation("refused: the date source has two values for one order")
-
     current = store.read()
     added = current.withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
     filled = added.join(source, "order_id", "left").withColumn(
@@ -188,9 +188,7 @@ def upsert(
     nothing.
     """
     root = root or new_run_dir(spark, "order_upsert")
-    rows = (staged if staged is not None else staged_orders(spark, data_dir)).dropDuplicates(
-        ["order_id", "extracted_at"]
-    )
+    rows = (staged if staged is not None else staged_orders(spark, data_dir)).dropDuplicates()
     store = VersionedTable(spark, "order_table", f"{root}/orders")
     quarantine = VersionedTable(spark, "order_quarantine", f"{root}/quarantine")
     applied = {ts for note in store.notes() for ts in note.split("\n") if ts}
@@ -207,7 +205,10 @@ def upsert(
             F.col("extracted_at").isin([F.lit(ts).cast("timestamp_ntz") for ts in group])
         )
         note = "\n".join(ts.isoformat() for ts in group)
-        quarantine.replace(batch.where(F.col("customer_id").isNull()), note)
+        rejected, earlier = batch.where(F.col("customer_id").isNull()), quarantine.read()
+        if earlier is not None:
+            rejected = earlier.unionByName(rejected).dropDuplicates()
+        quarantine.replace(rejected, note)
         good = batch.where(F.col("customer_id").isNotNull()).select(
             "order_id",
             "customer_id",
@@ -233,18 +234,17 @@ def upsert(
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each order with validity periods (type-2 history).
 
-    A re-sent row equal to the order's previous row (NULLs equal) is not a
+    A re-sent row equal to the order's previous row as delivered (NULLs equal) is not a
     new version. Windows are partitioned by order id, whose few versions
     bound every window partition.
     """
     rows = _distinct_staged(spark, data_dir).where(F.col("customer_id").isNotNull())
-    rows = rows.withColumn("units_sold", whole_units("units_sold"))
     by_order = Window.partitionBy("order_id").orderBy("extracted_at")
     same = F.lit(True)
     for c in CHANGE_FIELDS:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(by_order))
     kept = rows.withColumn("_same", F.coalesce(same, F.lit(False))).where(~F.col("_same"))
-    return kept.select(
+    return kept.withColumn("units_sold", whole_units("units_sold")).select(
         *ORDER_TABLE_COLUMNS,
         F.col("extracted_at").alias("valid_from"),
         F.lead("extracted_at").over(by_order).alias("valid_to"),

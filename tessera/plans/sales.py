@@ -28,6 +28,7 @@ from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import exact_median, rank_descending
 from tessera.operators.tables import new_run_dir, publish_view, snapshot
 from tessera.sources.orders import current_orders, customers, price_list, priced_orders
+from tessera.sources.tables import read_table
 
 GOAL = Decimal("543420.83")
 PERIOD_START = dt.datetime(2019, 1, 1)
@@ -247,7 +248,9 @@ def monthly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced order with its price, revenue and customer fields."""
     orders = priced_orders(spark, data_dir)
-    people = customers(spark, data_dir)
+    # Copies go by whole row: an aggregate on the id alone would share the join's
+    # shuffle, and Spark then can't split the partition of a hot customer.
+    people = read_table(spark, data_dir, "customer_master").distinct()
     joined = orders.join(people, "customer_id", "left")
     return joined.select(
         "order_id",
@@ -350,7 +353,8 @@ def customers_meeting_goal(
 
 def median_goal_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each customer name against the exact median of all name totals."""
-    totals = _per_name(spark, data_dir).select("customer", "total_net")
+    # Stored once, for the median and for the labels.
+    totals = _per_name(spark, data_dir).select("customer", "total_net").checkpoint()
     goal = exact_median(totals, "total_net").select("median").scalar()
     return totals.select(
         "customer", "total_net", _kpi(F.col("total_net"), goal).alias("kpi")
@@ -545,7 +549,7 @@ def unpriced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cleaned = prices.select(F.lower("product_type").alias("_key")).distinct()
     hinted = per_text.join(
-        F.broadcast(cleaned), F.lower(F.trim("product")) == F.col("_key"), "left"
+        broadcast_if_small(cleaned), F.lower(F.trim("product")) == F.col("_key"), "left"
     )
     return hinted.select(
         "product",
@@ -611,13 +615,13 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = 6, history_months: int = 24
+    spark: SparkSession, data_dir: str, horizon: int = 6, history_months: int | None = None
 ) -> DataFrame:
     """Forecast monthly net revenue per product type for the next ``horizon``
     months.
 
-    Per product, a least-squares line through its last ``history_months``
-    monthly totals (``regr_slope``/``regr_intercept``, distributed
+    Per product, a least-squares line through its monthly totals, or the last
+    ``history_months`` of them (``regr_slope``/``regr_intercept``, distributed
     aggregates) is extended past the last month with data, plus the average
     seasonal deviation of the same calendar month from that line. Months with
     no orders count as zero. Output: product_type, year, month, months_ahead,
@@ -629,7 +633,7 @@ def net_forecast(
         F.sum(F.col("net").cast("double")).alias("net")
     )
     last_m = monthly.agg(F.max("m")).scalar()
-    first_m = last_m - (history_months - 1)
+    first_m = last_m - (history_months - 1) if history_months else monthly.agg(F.min("m")).scalar()
     # Fill months without orders with zero so gaps do not bend the line.
     products = monthly.select("product_type").distinct()
     grid = products.select(

@@ -11,7 +11,7 @@ from tessera.operators.tables import new_run_dir
 from tessera.sources.orders import ORDER_FIELDS, latest_per_order, price_list
 from tessera.sources.tables import ORDER_EXTRACT
 from tessera.streaming.changelog import ChangeLog, latest_by
-from tessera.streaming.epidemic import _read_stream, _run
+from tessera.streaming.epidemic import _read_stream, _run, arriving
 
 ORDER_KEY = ["order_id"]
 
@@ -45,7 +45,7 @@ def stream_order_upsert(
     quarantine = ChangeLog(spark, f"{root}/orders_quarantine", ORDER_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["order_id", "extracted_at"]).persist()
+        rows = batch.dropDuplicates().persist()
         quarantine.write(rows.where(F.col("customer_id").isNull()), batch_id)
         log.write(_latest(rows.where(F.col("customer_id").isNotNull())), batch_id)
         rows.unpersist()
@@ -71,7 +71,7 @@ def current_order_table(spark: SparkSession, root: str) -> DataFrame:
 def extract_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the extracts of ``data_dir`` into a fresh root; the order table."""
     return stream_order_upsert(
-        spark, data_dir, new_run_dir(spark, "order_extract_stream_upsert"), "order_extract.parquet"
+        spark, arriving(data_dir, "order_extract"), new_run_dir(spark, "order_extract_stream_upsert")
     )
 
 
@@ -127,7 +127,7 @@ def stream_monthly_net(
     small_prices = broadcast_if_small(prices)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = _latest(batch.dropDuplicates(["order_id", "extracted_at"]))
+        newest = _latest(batch.dropDuplicates())
         held = orders_log.read_keys(newest.select("order_id"), before_batch=batch_id)
         if held is None:
             changed, old = newest, None
@@ -186,8 +186,7 @@ def monthly_net_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the extracts of ``data_dir`` into a fresh root; monthly net revenue."""
     return stream_monthly_net(
         spark,
-        data_dir,
+        arriving(data_dir, "order_extract"),
         price_list(spark, data_dir),
         new_run_dir(spark, "sales_monthly_net_stream"),
-        "order_extract.parquet",
     )

@@ -129,3 +129,23 @@ def test_streams_give_the_same_tables_when_compacting_every_batch(spark, odd_dir
 
     expected = epidemic.cumulative_vaccinations(spark, odd_dir).select(*running.columns)
     assert rows_match(running.collect(), expected.collect())[0]
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir):
+    work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for name in ("epi_daily", "epi_vaccinations", "order_extract", "product_prices"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(str(work / f"{name}.parquet"))
+    for job in (
+        epi_streams.daily_stream_load,
+        epi_streams.vaccination_stream_running,
+        order_streams.extract_stream_upsert,
+        order_streams.monthly_net_stream,
+    ):
+        assert rows_match(job(spark, str(work)).collect(), job(spark, odd_dir).collect())[0]
+
+
+def test_order_stream_survives_files_of_rejected_rows(spark, odd_dir):
+    work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    staged = spark.read.schema(ORDER_EXTRACT).parquet(f"{odd_dir}/order_extract.parquet")
+    _split_into_files(spark, staged, ORDER_EXTRACT, work / "in", [F.col("customer_id").isNull()])
+    assert order_streams.stream_order_upsert(spark, str(work / "in"), str(work / "state")).count() == 0

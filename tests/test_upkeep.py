@@ -14,7 +14,7 @@ from support import rows_match
 
 from tessera.operators.tables import VersionedTable
 from tessera.plans import epidemic, loads, orders, sales
-from tessera.sources.tables import EPI_DAILY, LayoutChanged, read_declared
+from tessera.sources.tables import EPI_DAILY, ORDER_EXTRACT, LayoutChanged, read_declared
 
 
 @pytest.fixture()
@@ -49,6 +49,8 @@ def test_case_load_quarantines_and_reloads_to_the_same_table(spark, scratch):
         ("BBB", None, "World", day, None, 9.0, 2.0, "", None),
         ("CCC", "Europe", "Cora", day, 5.0, 1.0, 1.0, "1", "1"),
         ("CCC", "Europe", "Cora", day, 5.0, 2.0, 1.0, "1", "1"),
+        ("DDD", "Europe", "Dora", None, 5.0, 1.0, 1.0, "1", "1"),
+        ("DDD", "Europe", "Dora", None, 5.0, 2.0, 1.0, "1", "1"),
     ]
     spark.createDataFrame(rows, EPI_DAILY).coalesce(1).write.parquet(f"{scratch}/epi_daily.parquet")
     first = loads.load_cases(spark, scratch, root=f"{scratch}/store")
@@ -57,7 +59,7 @@ def test_case_load_quarantines_and_reloads_to_the_same_table(spark, scratch):
     assert got[("Aland", day)]["total_deaths"] == 3
     assert got[("World", day)]["total_deaths"] is None
     reasons = sorted(r["reason"] for r in first.quarantine.collect())
-    assert reasons == ["conflicting_rows", "conflicting_rows", "unreadable_total_deaths"]
+    assert reasons == ["conflicting_rows"] * 2 + ["missing_key"] * 2 + ["unreadable_total_deaths"]
     again = loads.load_cases(spark, scratch, root=f"{scratch}/store")
     assert rows_match(again.table.collect(), first.table.collect())[0]
     versions = VersionedTable(spark, "epi_cases", f"{scratch}/store/epi_cases").versions()
@@ -91,6 +93,67 @@ def test_delete_keeps_only_undated_rows(spark, odd_dir):
     assert out.where(F.col("order_date").isNotNull()).count() == 0
 
 
+WEEK = dt.datetime(2021, 3, 1, 6)
+
+
+def _staged(spark, folder, *rows):
+    """A made-up extract file: (order id, customer, units, order date, week)."""
+    full = [(o, c, "Cake", u, d, WEEK + dt.timedelta(weeks=w)) for o, c, u, d, w in rows]
+    path = f"{folder}/{len(list(Path(folder).iterdir()))}"
+    spark.createDataFrame(full, ORDER_EXTRACT).write.parquet(f"{path}/order_extract.parquet")
+    return path
+
+
+def test_order_loads_keep_every_rejected_row(spark, scratch):
+    first = _staged(spark, scratch, (1, 7, 1.0, WEEK, 0), (None, 7, 1.0, WEEK, 0), (None, 7, 2.0, WEEK, 0), (2, None, 1.0, WEEK, 0))
+    second = _staged(spark, scratch, (1, 7, 1.0, WEEK, 1), (3, None, 1.0, WEEK, 1), (3, None, 1.0, WEEK, 1))
+    root = f"{scratch}/store"
+    loads.load_order_extracts(spark, first, root=root)
+    for _ in range(2):
+        result = loads.load_order_extracts(spark, second, root=root)
+        assert (result.table.count(), result.quarantine.count()) == (2, 4)
+    orders.upsert(spark, first, root=root)
+    orders.upsert(spark, second, root=root)
+    assert VersionedTable(spark, "order_quarantine", f"{root}/quarantine").read().count() == 2
+
+
+def test_date_swap_refuses_two_dates_and_keeps_the_table(spark, scratch):
+    root = f"{scratch}/store"
+    good = _staged(spark, scratch, (1, 7, 1.0, WEEK, 0), (1, 7, 1.0, None, 1))
+    assert [r["order_date"] for r in orders.date_column_swap(spark, good, root=root).collect()] == [None]
+    versions = VersionedTable(spark, "order_table", f"{root}/orders").versions()
+    for other in (None, WEEK + dt.timedelta(days=1)):
+        with pytest.raises(orders.ConstraintViolation):
+            orders.date_column_swap(spark, _staged(spark, scratch, (1, 7, 1.0, WEEK, 0), (1, 7, 1.0, other, 0)), root=root)
+    assert VersionedTable(spark, "order_table", f"{root}/orders").versions() == versions
+
+
+def test_history_compares_units_as_delivered(spark, scratch):
+    data = _staged(spark, scratch, (1, 7, 1.6, WEEK, 0), (1, 7, 1.6, WEEK, 1), (1, 7, 2.0, WEEK, 2))
+    assert [(int(r["units_sold"]), r["version"]) for r in orders.history(spark, data).collect()] == [(2, 1), (2, 2)]
+
+
+def test_hot_customer_of_the_detail_view_is_split(spark, small_dir):
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        view = sales.detail(spark, small_dir)
+        view.collect()
+        assert "skew=true" in view._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_upsert_resumes_and_applying_twice_changes_nothing(spark, scratch, odd_dir):
     staged = spark.read.parquet(f"{odd_dir}/order_extract.parquet")
     extracts = sorted(r[0] for r in staged.select("extracted_at").distinct().collect())
