@@ -141,7 +141,10 @@ def with_edited_copies(docs: DataFrame, k: int = HASHES) -> DataFrame:
     _neighbours(docs).write.parquet(path)
     neighbours = spark.read.parquet(path)
 
-    heads = docs.join(neighbours, "doc_id").select(
+    # Both joins read the texts by id, so one shuffle serves them; rows without an
+    # id take part in neither.
+    placed = docs.where("doc_id is not null")
+    heads = placed.join(neighbours, "doc_id").select(
         F.col("previous_id").alias("doc_id"),
         F.struct(
             F.substring("text", F.lit(1), F.col("head_chars")).alias("head"),
@@ -156,7 +159,8 @@ def with_edited_copies(docs: DataFrame, k: int = HASHES) -> DataFrame:
         F.substring("text", F.lit(1), n - quarter),
         F.coalesce(F.substring("next.head", F.lit(1), quarter), F.lit("")),
     )
-    return docs.join(heads, "doc_id", "left").select(
+    alone = docs.where("doc_id is null").withColumn("next", F.lit(None).cast(heads.schema["next"].dataType))
+    return placed.join(heads, "doc_id", "left").unionByName(alone).select(
         "doc_id",
         "text",
         edited.alias("edited_text"),
