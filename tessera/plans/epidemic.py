@@ -27,6 +27,7 @@ from tessera.sources.epidemic import (
     country_series,
     country_vaccinations,
     running_vaccinations,
+    vaccination_series,
 )
 from tessera.sources.tables import read_table
 
@@ -582,3 +583,142 @@ def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "prior_new_cases",
         percent(change, "prior_new_cases").alias("growth_pct"),
     ).orderBy("location", "week_start")
+
+
+def waves(spark: SparkSession, data_dir: str, max_gap_days: int = 21) -> DataFrame:
+    """Each country's epidemic waves and the share of their cases that died.
+
+    A week is high when its new cases exceed the country's weekly average; high
+    weeks at most ``max_gap_days`` apart form one wave. The weeks between them
+    count as well: such a week has the same wave before and after it. The windows
+    run over weekly sums, so a task holds one country's weeks.
+    """
+    day = F.to_date("date")
+    weeks = (
+        country_series(spark, data_dir, "new_cases", "new_deaths")
+        .groupBy("location", F.date_sub(day, F.weekday(day)).alias("week"))
+        .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+    )
+    place = Window.partitionBy("location")
+    by_week = place.orderBy("week")
+    earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    high_week = F.when(F.col("new_cases") > F.avg("new_cases").over(place), F.col("week"))
+    gap = F.datediff("high_week", F.last("high_week", ignorenulls=True).over(earlier))
+    numbered = (
+        weeks.withColumn("high_week", high_week)
+        .withColumn("starts", F.col("high_week").isNotNull() & F.coalesce(gap > max_gap_days, F.lit(True)))
+        .withColumn("wave", F.sum(F.col("starts").cast("int")).over(by_week))
+        .withColumn("high_wave", F.when(F.col("high_week").isNotNull(), F.col("wave")))
+    )
+    following = by_week.rowsBetween(0, Window.unboundedFollowing)
+    inside = numbered.withColumn(
+        "next_wave", F.first("high_wave", ignorenulls=True).over(following)
+    ).where(F.col("wave") == F.col("next_wave"))
+    return (
+        inside.groupBy("location", F.col("wave").cast("int").alias("wave"))
+        .agg(
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").cast("bigint").alias("new_deaths"),
+        )
+        .withColumn("death_pct", percent("new_deaths", "new_cases"))
+        .orderBy("location", "wave")
+    )
+
+
+def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day of every country with the last values known by then.
+
+    Reported rows and the calendar share one timeline per country, over which one
+    window carries the latest values forward; only calendar days are kept.
+    """
+    carried = ["continent", "population", "total_cases", "total_deaths"]
+    cases = country_series(spark, data_dir, *carried).withColumn("report", F.col("date"))
+    days = cases.groupBy("location").agg(
+        F.explode(
+            F.sequence(F.min("date"), F.max("date"), F.make_dt_interval(days=F.lit(1)))
+        ).alias("date")
+    )
+    timeline = (
+        days.withColumn("in_panel", F.lit(True))
+        .unionByName(cases, allowMissingColumns=True)
+        .unionByName(
+            vaccination_series(spark, data_dir, "total_vaccinations"), allowMissingColumns=True
+        )
+    )
+    # The default frame takes in all rows of the same day.
+    so_far = Window.partitionBy("location").orderBy("date")
+    latest = {
+        c: F.last(c, ignorenulls=True).over(so_far)
+        for c in ["report", *carried, "total_vaccinations"]
+    }
+    return (
+        timeline.withColumns(latest)
+        .where("in_panel")
+        .select(
+            "location",
+            "date",
+            F.coalesce(F.col("report") == F.col("date"), F.lit(False)).alias("reported"),
+            *carried,
+            "total_vaccinations",
+        )
+        .orderBy("location", "date")
+    )
+
+
+def vaccination_pace(
+    spark: SparkSession, data_dir: str, start_pct: int = 10, end_pct: int = 50
+) -> DataFrame:
+    """Per country, when running doses reached 10% and 50% of the population and
+    the days between.
+
+    A left join keeps countries without vaccination rows, whose dates are NULL.
+    """
+    vaccinations = vaccination_series(spark, data_dir, "new_vaccinations").withColumn(
+        "matched", F.lit(True)
+    )
+    days = running_vaccinations(
+        country_series(spark, data_dir, "population").join(vaccinations, ["location", "date"], "left")
+    )
+
+    def first_day(pct: int) -> F.Column:
+        enough = F.col("cumulative_vaccinations") * 100 >= F.col("population") * pct
+        return F.min(F.when(F.col("matched") & (F.col("population") != 0) & enough, F.col("date")))
+
+    return (
+        days.groupBy("location")
+        .agg(
+            first_day(start_pct).alias(f"reached_{start_pct}"),
+            first_day(end_pct).alias(f"reached_{end_pct}"),
+        )
+        .withColumn(
+            f"days_{start_pct}_to_{end_pct}",
+            F.datediff(f"reached_{end_pct}", f"reached_{start_pct}"),
+        )
+        .orderBy("location")
+    )
+
+
+def vaccination_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, doses missing from the running total against the total
+    officially reported on the last joined day that has one."""
+    vaccinations = vaccination_series(spark, data_dir, "new_vaccinations", "total_vaccinations")
+    joined = country_series(spark, data_dir, "continent").join(vaccinations, ["location", "date"])
+    last = (
+        running_vaccinations(joined)
+        .where(F.col("total_vaccinations").isNotNull())
+        .groupBy("location")
+        .agg(F.max(F.struct("date", "total_vaccinations", "cumulative_vaccinations")).alias("r"))
+    )
+    return (
+        last.select(
+            "location",
+            F.col("r.date").alias("as_of"),
+            F.col("r.total_vaccinations").alias("reported_doses"),
+            F.col("r.cumulative_vaccinations").alias("summed_doses"),
+        )
+        .withColumn("missing_doses", F.col("reported_doses") - F.col("summed_doses"))
+        .withColumn("missing_pct", percent("missing_doses", "reported_doses"))
+        .orderBy("location")
+    )

@@ -20,14 +20,21 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import TOTAL_MONEY, TOTAL_UNITS, UNITS, name_key, percent
+from tessera.functions import TOTAL_MONEY, TOTAL_UNITS, UNITS, name_key, percent, whole_units
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import exact_median, rank_descending
 from tessera.operators.tables import new_run_dir, publish_view, snapshot
-from tessera.sources.orders import current_orders, customers, price_list, priced_orders
+from tessera.sources.orders import (
+    current_orders,
+    customers,
+    price_list,
+    priced,
+    priced_orders,
+    staged_orders,
+)
 from tessera.sources.tables import read_table
 
 GOAL = Decimal("543420.83")
@@ -38,7 +45,7 @@ MEET = "Meet or Above Goal"
 BELOW = "Below Goal"
 
 
-def _sum_money(c: str) -> F.Column:
+def _sum_money(c: str | F.Column) -> F.Column:
     return F.sum(c).cast(TOTAL_MONEY)
 
 
@@ -696,3 +703,141 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         "returning_customers",
         percent("returning_customers", "customers").alias("retention_pct"),
     ).orderBy("year", "month")
+
+
+def customer_lifetime_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue over all orders of each customer id, its first order date and
+    the number of months in which it ordered."""
+    per_month = (
+        priced_orders(spark, data_dir)
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.min("order_date").alias("first_order"), _sum_money("net").alias("net"))
+    )
+    return (
+        per_month.groupBy("customer_id")
+        .agg(
+            F.min("first_order").alias("first_order"),
+            F.count("month").cast("int").alias("months_active"),
+            _sum_money("net").alias("total_net"),
+        )
+        .orderBy("customer_id")
+    )
+
+
+def product_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product type's share of net revenue within its country and state.
+
+    The window runs over the finished sums: a state has one row per product type.
+    """
+    per_id = (
+        priced_orders(spark, data_dir)
+        .groupBy("customer_id", "product_type")
+        .agg(_sum_money("net").alias("net"))
+    )
+    places = customers(spark, data_dir).select("customer_id", "country", "state_province")
+    totals = (
+        per_id.join(places, "customer_id", "left")
+        .groupBy("country", "state_province", "product_type")
+        .agg(_sum_money("net").alias("total_net"))
+    )
+    state_net = F.sum("total_net").over(Window.partitionBy("country", "state_province"))
+    return totals.withColumn("net_pct", percent("total_net", state_net)).orderBy(
+        "country", "state_province", "product_type"
+    )
+
+
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product types that customers order on the same day, with each pair's lift.
+
+    Equal baskets are counted before pairs are formed, so the pairs come from the
+    few different sets of listed products, however many orders there are.
+    """
+    baskets = (
+        priced_orders(spark, data_dir)
+        .where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", F.to_date("order_date"))
+        .agg(F.array_sort(F.collect_set("product_type")).alias("products"))
+        .groupBy("products")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    single = baskets.select(F.explode("products").alias("product"), "n")
+    single = single.groupBy("product").agg(F.sum("n").alias("baskets"))
+    pairs = (
+        baskets.select("products", "n", F.explode("products").alias("product_a"))
+        .select("product_a", "n", F.explode("products").alias("product_b"))
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("n").alias("baskets"))
+    )
+    for side in "ab":
+        counts = single.toDF(f"product_{side}", f"baskets_{side}")
+        pairs = pairs.join(counts, f"product_{side}")
+    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return pairs.select(
+        "product_a",
+        "product_b",
+        "baskets",
+        "baskets_a",
+        "baskets_b",
+        (F.col("baskets") * baskets.agg(F.sum("n")).scalar() / expected).alias("lift"),
+    ).orderBy("product_a", "product_b")
+
+
+def month_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's orders and net revenue as they stood after every extract.
+
+    A version of an order adds to its month in the extract that brought it and is
+    taken out again in the extract that replaced it. Running sums of these changes
+    over the extracts give each state without rebuilding the order table.
+    """
+    staged = staged_orders(spark, data_dir)
+    by_order = Window.partitionBy("order_id").orderBy("extracted_at")
+    versions = (
+        staged.where(F.col("customer_id").isNotNull())
+        .distinct()
+        .withColumn("replaced_at", F.lead("extracted_at").over(by_order))
+        .withColumn("units", whole_units("units_sold"))
+    )
+    listed = priced(versions, price_list(spark, data_dir)).where(F.col("order_date").isNotNull())
+    changes = (
+        listed.select(
+            F.trunc("order_date", "month").alias("month"),
+            "net",
+            F.explode(
+                F.array(
+                    F.struct(F.col("extracted_at"), F.lit(1).alias("sign")),
+                    F.struct(F.col("replaced_at").alias("extracted_at"), F.lit(-1).alias("sign")),
+                )
+            ).alias("c"),
+        )
+        .where(F.col("c.extracted_at").isNotNull())
+        .groupBy("month", "c.extracted_at")
+        .agg(
+            F.sum("c.sign").alias("orders"),
+            F.sum(F.when(F.col("net").isNotNull(), F.col("c.sign"))).alias("valued"),
+            _sum_money(F.col("net") * F.col("c.sign")).alias("net"),
+        )
+    )
+    # One value per weekly extract; months without a change in an extract need a row too.
+    extracts = staged.agg(F.collect_set("extracted_at")).scalar()
+    every = changes.select("month").distinct().withColumn("extracted_at", F.explode(extracts))
+    so_far = Window.partitionBy("month").orderBy("extracted_at")
+    states = every.join(changes, ["month", "extracted_at"], "left").select(
+        "extracted_at",
+        F.year("month").alias("year"),
+        F.month("month").alias("month"),
+        F.sum("orders").over(so_far).alias("orders"),
+        F.sum("valued").over(so_far).alias("valued"),
+        F.sum("net").over(so_far).cast(TOTAL_MONEY).alias("net"),
+    )
+    return (
+        states.where(F.col("orders") > 0)
+        .select(
+            "extracted_at",
+            "year",
+            "month",
+            "orders",
+            F.when(F.col("valued") > 0, F.col("net")).alias("total_net"),
+        )
+        .orderBy("extracted_at", "year", "month")
+    )
