@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
 COMMITTED = "_COMMITTED"
@@ -72,6 +73,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, without reading the rest."""
+    fs, p = _hadoop_fs(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line or ""
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
@@ -152,16 +163,24 @@ class VersionedTable:
         if check is not None:
             check(self.spark.read.parquet(path))
         write_marker(self.spark, f"{path}/{COMMITTED}", note)
-        self._register(path)
+        point_name_at(self.spark, self.name, path)
         return self.spark.read.parquet(path)
 
-    def _register(self, path: str) -> None:
-        ident = f"`{self.name}`"
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {ident}")
-        else:
-            self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{path}'")
+
+def point_name_at(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog name ``name`` stand for the Parquet files in ``path``."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE `{name}`")
+    else:
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+
+
+def create_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Create an empty typed table in ``path``, unless it is there, and name it."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(path)
+    point_name_at(spark, name, path)
 
 
 def snapshot(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:

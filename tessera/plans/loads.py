@@ -3,8 +3,8 @@
 A load reads the file with its declared schema (refusing a file whose columns
 or types changed), reads numbers held as text, drops exact repeats, and sets
 aside every row it cannot load, with the reason, in a quarantine table. The
-typed table is then written as a new version, replacing the previous load, so
-loading the same file again gives the same table.
+epidemic tables are replaced by each load, as their files hold the whole series;
+order extracts are appended. Loading the same file again gives the same table.
 
 Repeats and conflicting rows are found with one hash aggregate per key: the
 smallest and largest whole row of each key are equal exactly when all its
@@ -13,15 +13,29 @@ rows are copies, so no key's rows are ever gathered together.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import csv
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tessera.functions import whole_units
 from tessera.functions.numbers import is_unreadable_number, text_whole_number
-from tessera.operators.tables import VersionedTable, new_run_dir
-from tessera.sources.tables import EPI_DAILY, EPI_VACCINATIONS, ORDER_EXTRACT, read_declared, table_path
+from tessera.operators.tables import (
+    VersionedTable,
+    create_table,
+    first_line,
+    list_children,
+    new_run_dir,
+)
+from tessera.sources.tables import (
+    EPI_DAILY,
+    EPI_VACCINATIONS,
+    ORDER_EXTRACT,
+    read_declared,
+    table_path,
+)
 
 CONFLICT = "conflicting_rows"
 
@@ -30,6 +44,7 @@ CONFLICT = "conflicting_rows"
 class LoadResult:
     table: DataFrame
     quarantine: DataFrame
+    refused: list[str] = field(default_factory=list)
 
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
@@ -125,11 +140,41 @@ def vaccinations_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_vaccinations(spark, data_dir).table
 
 
-def _order_null_checks() -> list[tuple[Column, str]]:
-    return [
-        (F.col("order_id").isNull(), "order_id_null"),
-        (F.col("customer_id").isNull(), "customer_id_null"),
-    ]
+ORDER_KEYS = ["order_id", "customer_id"]
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Append the rows that the table in ``path`` lacks, creating it if need be.
+
+    Earlier files stay as they are. Only rows of the same extracts are compared, so
+    a weekly load reads one week of the table, and loading a file again adds nothing.
+    """
+    create_table(spark, name, path, rows.schema)
+    week = F.col("extracted_at")
+    weeks = [r[0] for r in rows.select(week).distinct().collect()]
+    known = [F.lit(w).cast("timestamp_ntz") for w in weeks if w is not None]
+    held = spark.read.schema(rows.schema).parquet(path).where(week.isin(known) | week.isNull())
+    rows.subtract(held).write.mode("append").parquet(path)
+    spark.catalog.refreshTable(name)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _append_orders(
+    spark: SparkSession, rows: DataFrame, rejected: list[str], root: str, name: str
+) -> LoadResult:
+    """Append rows without a ``reason`` to the order table ``name``, with whole
+    units, and the columns ``rejected`` of the others to its quarantine."""
+    flagged = rows.persist()
+    good = flagged.where(F.col("reason").isNull()).select(
+        *ORDER_KEYS, "product", whole_units("units_sold").alias("units_sold"), "order_date", "extracted_at"
+    )
+    bad = flagged.where(F.col("reason").isNotNull()).select(*rejected, "extracted_at", "reason")
+    result = LoadResult(
+        _append_new(spark, good, name, f"{root}/{name}"),
+        _append_new(spark, bad, f"{name}_quarantine", f"{root}/{name}_quarantine"),
+    )
+    flagged.unpersist()
+    return result
 
 
 def load_order_extracts(
@@ -145,34 +190,71 @@ def load_order_extracts(
     customer id join the quarantine with the reason, where earlier loads' rows stay.
     Units are rounded half away from zero; everything else is kept as typed.
     """
-    paths = paths or [table_path(data_dir, "order_extract")]
     raw = None
-    for p in paths:
+    for p in paths or [table_path(data_dir, "order_extract")]:
         part = read_declared(spark, p, ORDER_EXTRACT)
         raw = part if raw is None else raw.unionByName(part)
-    distinct_rows = raw.dropDuplicates()
-    flagged = distinct_rows.withColumn("reason", _reason(_order_null_checks())).persist()
-    good = flagged.where(F.col("reason").isNull()).select(
-        "order_id",
-        "customer_id",
-        "product",
-        whole_units("units_sold").alias("units_sold"),
-        "order_date",
-        "extracted_at",
-    )
-    bad = flagged.where(F.col("reason").isNotNull())
-    job = "order_extract_load"
-    staging = _store(spark, root, job, "order_staging")
-    previous = staging.read()
-    appended = good if previous is None else previous.unionByName(good)
-    table = staging.replace(appended.dropDuplicates())
-    rejected = _store(spark, root, job, "order_staging_quarantine")
-    earlier = rejected.read()
-    quarantine = rejected.replace(bad if earlier is None else earlier.unionByName(bad).dropDuplicates())
-    flagged.unpersist()
-    return LoadResult(table, quarantine)
+    missing = [(F.col(c).isNull(), f"{c}_null") for c in ORDER_KEYS]
+    flagged = raw.distinct().withColumn("reason", _reason(missing))
+    columns = [c for c in ORDER_EXTRACT.names if c != "extracted_at"]
+    root = root or new_run_dir(spark, "order_extract_load")
+    return _append_orders(spark, flagged, columns, root, "order_staging")
 
 
 def order_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed staging table written by :func:`load_order_extracts`."""
     return load_order_extracts(spark, data_dir).table
+
+
+#: Columns of a weekly CSV file: header name, column and type in the table.
+ORDER_CSV = [
+    ("OrderID", "order_id", "bigint"),
+    ("CustomerID", "customer_id", "bigint"),
+    ("Product", "product", "string"),
+    ("UnitsSold", "units_sold", "double"),
+    ("Date", "order_date", "timestamp_ntz"),
+]
+
+
+def load_order_csv(spark: SparkSession, folder: str, root: str) -> LoadResult:
+    """Append weekly order files in CSV to the typed table ``order_csv_staging``.
+
+    ``folder`` holds one folder ``extracted_at=<time>`` per extract, with one or more
+    CSV files. An extract with a file whose header differs is refused whole and listed
+    in ``refused``. An empty cell is NULL, also when quoted. Rows with a missing id, an
+    unreadable cell or too few or many cells go to the quarantine as text. Cells may
+    hold line breaks, so one task reads a file: deliver a large extract in several.
+    """
+    names = [name for name, _, _ in ORDER_CSV]
+    accepted, refused = [], []
+    for extract in list_children(spark, folder):
+        if not extract.startswith("extracted_at="):
+            continue
+        path = f"{folder}/{extract}"
+        files = [f for f in list_children(spark, path) if not f.startswith(("_", "."))]
+        headers = [first_line(spark, f"{path}/{f}").removeprefix("\ufeff") for f in files]
+        same = all(next(csv.reader([h]), []) == names for h in headers)
+        (accepted if same else refused).append(path)
+
+    cells = StructType([StructField(n, StringType()) for n in [*names, "malformed"]])
+    schema = StructType([*cells.fields, StructField("extracted_at", TimestampNTZType())])
+    if accepted:
+        raw = spark.read.option("basePath", folder).csv(
+            accepted,
+            schema=schema,
+            header=True,
+            multiLine=True,
+            escape='"',
+            columnNameOfCorruptRecord="malformed",
+        )
+    else:
+        raw = spark.createDataFrame([], schema)
+    filled = {c: F.nullif(F.col(c), F.lit("")) for c in names}
+    typed = {c: F.col(n).try_cast(t) for n, c, t in ORDER_CSV}
+    checks = [(F.col("malformed").isNotNull(), "malformed_row")]
+    checks += [(F.col(n).isNotNull() & F.col(c).isNull(), f"unreadable_{c}") for n, c, _ in ORDER_CSV]
+    checks += [(F.col(c).isNull(), f"{c}_null") for c in ORDER_KEYS]
+    rows = raw.withColumns(filled).distinct().withColumns(typed).withColumn("reason", _reason(checks))
+    result = _append_orders(spark, rows, cells.names, root, "order_csv_staging")
+    result.refused = refused
+    return result

@@ -117,6 +117,42 @@ def test_order_loads_keep_every_rejected_row(spark, scratch):
     assert VersionedTable(spark, "order_quarantine", f"{root}/quarantine").read().count() == 2
 
 
+def _csv_file(folder, week, text):
+    path = Path(folder) / f"extracted_at=2021-03-{week:02d} 06%3A00%3A00"
+    path.mkdir(parents=True)
+    (path / "orders.csv").write_bytes(text.encode())
+    return folder
+
+
+def test_csv_files_are_appended_and_a_changed_header_is_refused(spark, scratch):
+    # Made-up files: quoted text with commas, quotes and line breaks, a repeated row,
+    # a missing customer, an unreadable number and a row with a cell too many.
+    header = "OrderID,CustomerID,Product,UnitsSold,Date\n"
+    first = (
+        '1,7," Kek, ""süß""\r\nzwei ",2.5,2021-02-27 10:30:00\n' * 2
+        + '2,,Cake,1,\n3,7,"",,\n4,7,Cake,many,\n5,7,Cake,1,,6\n'
+    )
+    root = f"{scratch}/tables"
+    one = loads.load_order_csv(spark, _csv_file(f"{scratch}/a", 1, header + first), root)
+    when = dt.datetime(2021, 3, 1, 6)
+    expected = [
+        (1, 7, ' Kek, "süß"\r\nzwei ', 3, dt.datetime(2021, 2, 27, 10, 30), when),
+        (3, 7, None, None, None, when),
+    ]
+    assert sorted(tuple(r) for r in one.table.collect()) == expected
+    rejected = {(r["OrderID"], r["reason"]) for r in one.quarantine.collect()}
+    assert rejected == {("2", "customer_id_null"), ("4", "unreadable_units_sold"), ("5", "malformed_row")}
+    files = set(Path(root, "order_csv_staging").glob("*.parquet"))
+
+    _csv_file(f"{scratch}/b", 8, header + "1,7,Cake,1,\n9,,Cake,1,\n")
+    _csv_file(f"{scratch}/b", 15, header.replace("OrderID,CustomerID", "CustomerID,OrderID") + "7,1,Cake,1,\n")
+    for _ in range(2):
+        two = loads.load_order_csv(spark, f"{scratch}/b", root)
+        assert [Path(p).name[:23] for p in two.refused] == ["extracted_at=2021-03-15"]
+        assert (two.table.count(), two.quarantine.count()) == (3, 4)
+    assert files <= set(Path(root, "order_csv_staging").glob("*.parquet"))
+
+
 def test_date_swap_refuses_two_dates_and_keeps_the_table(spark, scratch):
     root = f"{scratch}/store"
     good = _staged(spark, scratch, (1, 7, 1.0, WEEK, 0), (1, 7, 1.0, None, 1))
