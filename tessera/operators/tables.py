@@ -198,8 +198,13 @@ def snapshot(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFr
     return spark.table(name)
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as ``global_temp.<name>``, visible to every session of the
-    application; it is a stored query, so reads reflect the inputs when run."""
-    df.createOrReplaceGlobalTempView(name)
+def publish_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Publish a query as ``global_temp.<name>``, visible to every session of the
+    application.
+
+    Spark keeps the text and resolves it at each read. With tables named by path
+    (``parquet.`...` ``) a read sees files added since the view was made, which a view
+    made of a DataFrame would miss: that keeps the list of files it began with.
+    """
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW `{name}` AS {query}")
     return spark.table(f"global_temp.`{name}`")

@@ -29,7 +29,7 @@ from tessera.sources.epidemic import (
     running_vaccinations,
     vaccination_series,
 )
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 
 APPROX_ACCURACY = 10_000
 
@@ -467,16 +467,35 @@ def coverage_snapshot(
     )
 
 
+RUNNING_VACCINATIONS = r"""
+WITH cases AS (
+    SELECT DISTINCT continent, location, date, population
+    FROM parquet.`{cases}` WHERE continent IS NOT NULL
+), vaccinations AS (
+    SELECT location, date,
+           CASE WHEN trim(new_vaccinations) RLIKE r'^[0-9]+(\.0)?$'
+                THEN try_cast(split_part(trim(new_vaccinations), '.', 1) AS BIGINT)
+           END AS new_vaccinations
+    FROM (SELECT DISTINCT location, date, new_vaccinations FROM parquet.`{vaccinations}`)
+)
+SELECT continent, location, date, population, new_vaccinations,
+       sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date) AS cumulative_vaccinations
+FROM cases JOIN vaccinations USING (location, date)
+"""
+
+
 def vaccination_view(
     spark: SparkSession, data_dir: str, name: str = "country_running_vaccinations"
 ) -> DataFrame:
     """Publish running vaccinations per country as a view named ``name``.
 
-    The view is a stored query: reading it recomputes from the inputs. It
-    holds no percentage.
+    Reading it recomputes from the files then present. It holds no percentage.
     """
-    joined = country_vaccinations(spark, data_dir).select(*VACCINATION_COLUMNS)
-    return publish_view(spark, running_vaccinations(joined), name)
+    query = RUNNING_VACCINATIONS.format(
+        cases=table_path(data_dir, "epi_daily"),
+        vaccinations=table_path(data_dir, "epi_vaccinations"),
+    )
+    return publish_view(spark, query, name)
 
 
 def vaccination_vs_fatality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ from tessera.sources.orders import (
     priced_orders,
     staged_orders,
 )
-from tessera.sources.tables import read_table
+from tessera.sources.tables import table_path
 
 GOAL = Decimal("543420.83")
 PERIOD_START = dt.datetime(2019, 1, 1)
@@ -252,32 +255,38 @@ def monthly_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Customers ---------------------------------------------------------------
 
 
+# Copies of customers go by whole row: an aggregate on the id alone would share the
+# join's shuffle, and Spark then can't split the partition of a hot customer.
+DETAIL = """
+WITH latest AS (
+    SELECT order_id, max(struct(extracted_at, customer_id, product, units_sold, order_date)) AS r
+    FROM parquet.`{orders}` GROUP BY order_id
+), current AS (
+    SELECT order_id, r.customer_id, r.product, r.order_date,
+           CAST(round(r.units_sold, 0) AS DECIMAL(18,0)) AS units
+    FROM latest WHERE r.customer_id IS NOT NULL
+)
+SELECT order_id, units, order_date, product_type, unit_revenue, unit_cost,
+       CAST(units * unit_revenue AS DECIMAL(38,4)) AS gross,
+       CAST(units * (unit_revenue - unit_cost) AS DECIMAL(38,4)) AS net,
+       customer_id, name, phone, address, city, state_province, zip, country, notes
+FROM current
+JOIN parquet.`{prices}` ON product = product_type
+LEFT JOIN (SELECT DISTINCT * FROM parquet.`{customers}`) USING (customer_id)
+"""
+
+
+def _detail_query(data_dir: str) -> str:
+    return DETAIL.format(
+        orders=table_path(data_dir, "order_extract"),
+        prices=table_path(data_dir, "product_prices"),
+        customers=table_path(data_dir, "customer_master"),
+    )
+
+
 def detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced order with its price, revenue and customer fields."""
-    orders = priced_orders(spark, data_dir)
-    # Copies go by whole row: an aggregate on the id alone would share the join's
-    # shuffle, and Spark then can't split the partition of a hot customer.
-    people = read_table(spark, data_dir, "customer_master").distinct()
-    joined = orders.join(people, "customer_id", "left")
-    return joined.select(
-        "order_id",
-        "units",
-        "order_date",
-        "product_type",
-        "unit_revenue",
-        "unit_cost",
-        "gross",
-        "net",
-        "customer_id",
-        "name",
-        "phone",
-        "address",
-        "city",
-        "state_province",
-        "zip",
-        "country",
-        "notes",
-    )
+    return spark.sql(_detail_query(data_dir))
 
 
 def sales_detail_view(
@@ -288,7 +297,7 @@ def sales_detail_view(
     The order side is shuffled on customer id; adaptive execution splits the
     partition of a hot customer across tasks (skew join).
     """
-    return publish_view(spark, detail(spark, data_dir), name)
+    return publish_view(spark, _detail_query(data_dir), name)
 
 
 def _per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +463,7 @@ def customer_product_period(
 def register_customer_period_report(spark: SparkSession, data_dir: str) -> str:
     """Register ``customer_period_revenue(customer_id BIGINT)``: revenue per
     product type of one customer within the reporting period."""
-    detail(spark, data_dir).createOrReplaceTempView("priced_order_detail")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW priced_order_detail AS {_detail_query(data_dir)}")
     start = PERIOD_START.strftime("%Y-%m-%d %H:%M:%S")
     end = PERIOD_END.strftime("%Y-%m-%d %H:%M:%S")
     spark.sql(
@@ -680,8 +689,8 @@ def net_forecast(
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, distinct ordering customers and how many of them also
-    ordered in the previous calendar month.
+    """Per month, distinct ordering customers, how many of them also ordered in the
+    previous calendar month, and their percentage of that month's customers.
 
     Customers are reduced to distinct (customer, month) pairs first, so the
     hot customer contributes one row per month; the previous month is an
@@ -691,17 +700,18 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     month_index = F.year("order_date") * 12 + F.month("order_date") - 1
     active = dated.select("customer_id", month_index.alias("m")).distinct()
     before = active.select("customer_id", (F.col("m") + 1).alias("m"), F.lit(True).alias("_was"))
-    flagged = active.join(before, ["customer_id", "m"], "left")
-    per_month = flagged.groupBy("m").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count("_was").alias("returning_customers"),
+    per_month = (
+        active.join(before, ["customer_id", "m"], "left")
+        .groupBy("m")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count("_was").alias("returning_customers"))
     )
-    return per_month.select(
+    previous = per_month.select((F.col("m") + 1).alias("m"), F.col("customers").alias("_base"))
+    return per_month.join(previous, "m", "left").select(
         F.floor(F.col("m") / 12).cast("int").alias("year"),
         ((F.col("m") % 12) + 1).cast("int").alias("month"),
         "customers",
         "returning_customers",
-        percent("returning_customers", "customers").alias("retention_pct"),
+        percent("returning_customers", "_base").alias("retention_pct"),
     ).orderBy("year", "month")
 
 
@@ -841,3 +851,33 @@ def month_restated(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy("extracted_at", "year", "month")
     )
+
+
+def customer_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
+    """Customers grouped by similar order count and net revenue.
+
+    k-means over the logarithms of both, scaled to equal spread, numbers the
+    segments from 1; customers without positive net revenue are segment 0.
+    """
+    totals = (
+        priced_orders(spark, data_dir)
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), _sum_money("net").alias("total_net"))
+        .checkpoint()
+    )
+    earning = F.coalesce(F.col("total_net") > 0, F.lit(False))
+    others = totals.where(~earning).withColumn("segment", F.lit(0))
+    points = totals.where(earning).withColumns(
+        {"x": F.log("orders"), "y": F.log(F.col("total_net").cast("double"))}
+    )
+    if points.isEmpty():
+        return others
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=["x", "y"], outputCol="point"),
+            StandardScaler(inputCol="point", outputCol="scaled"),
+            KMeans(k=segments, seed=1, featuresCol="scaled", predictionCol="cluster"),
+        ]
+    ).fit(points)
+    grouped = model.transform(points).withColumn("segment", F.col("cluster") + 1)
+    return grouped.select(others.columns).unionByName(others)

@@ -16,6 +16,7 @@ per_month AS (
     FROM active a LEFT JOIN active b ON b.customer_id = a.customer_id AND b.m = a.m - 1
     GROUP BY a.m
 )
-SELECT CAST(floor(m / 12) AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month,
-       customers, returning_customers, (CAST(returning_customers AS DOUBLE) / NULLIF(CAST(customers AS DOUBLE), 0) * 100) AS retention_pct
-FROM per_month
+SELECT CAST(floor(t.m / 12) AS INTEGER) AS year, CAST(t.m % 12 + 1 AS INTEGER) AS month,
+       t.customers, t.returning_customers,
+       t.returning_customers::DOUBLE / p.customers * 100 AS retention_pct
+FROM per_month t LEFT JOIN per_month p ON p.m = t.m - 1

@@ -7,13 +7,14 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from support import rows_match
 
 from tessera.operators.tables import VersionedTable
-from tessera.plans import epidemic, loads, orders, sales
+from tessera.plans import dashboard, epidemic, loads, orders, sales
 from tessera.sources.tables import EPI_DAILY, ORDER_EXTRACT, LayoutChanged, read_declared
 
 
@@ -232,7 +233,6 @@ def test_snapshot_is_unchanged_when_inputs_change_but_view_follows(spark, scratc
     vacc.limit(10).coalesce(1).write.mode("overwrite").parquet(staging)
     part = next(Path(staging).glob("*.parquet"))
     part.replace(Path(scratch) / "epi_vaccinations.parquet")
-    spark.catalog.refreshByPath(scratch)
     assert sorted(spark.table("coverage_test_snapshot").withColumn(
         "vaccinated_pct", F.lit(None)).drop("vaccinated_pct").collect()) == sorted(
         r for r in snap.drop("vaccinated_pct").collect())
@@ -241,6 +241,45 @@ def test_snapshot_is_unchanged_when_inputs_change_but_view_follows(spark, scratc
     assert view_after.count() <= 10 < view_before
 
 
+def test_views_show_files_added_later(spark, scratch, odd_dir):
+    # Each table is a folder; the second half of its rows arrives after the view is made.
+    tables = ["epi_daily", "epi_vaccinations", "order_extract", "product_prices", "customer_master"]
+    halves = {t: spark.read.parquet(f"{odd_dir}/{t}.parquet").randomSplit([0.5, 0.5], seed=1) for t in tables}
+    for t, (first, _) in halves.items():
+        first.write.parquet(f"{scratch}/{t}.parquet")
+    views = [epidemic.vaccination_view, sales.sales_detail_view]
+    names = [f"later_{v.__name__}" for v in views]
+    before = [v(spark, scratch, name=n).count() for v, n in zip(views, names)]
+    for t, (_, second) in halves.items():
+        second.write.mode("append").parquet(f"{scratch}/{t}.parquet")
+    after = [spark.table(f"global_temp.{n}").count() for n in names]
+    assert after == [v(spark, odd_dir, name="whole").count() for v in views]
+    assert all(a > b for a, b in zip(after, before))
+
+
+def test_dashboard_withdraws_panels_and_keeps_names(spark, scratch, odd_dir):
+    root = f"{scratch}/dashboard"
+    dashboard.refresh(spark, odd_dir, root)
+    net = dashboard.read_panel(spark, "monthly_net", root).collect()
+    assert rows_match(spark.table("sales_dashboard_monthly_net").collect(), net)[0]
+    dashboard.refresh(spark, odd_dir, root, panels=["monthly_net"])
+    assert rows_match(dashboard.read_panel(spark, "monthly_net", root).collect(), net)[0]
+    assert dashboard.read_panel(spark, "product_share", root).isEmpty()
+    assert not spark.catalog.tableExists("sales_dashboard_product_share")
+
+
+def test_customer_segments_are_tight_and_ties_stay_together(spark, odd_dir):
+    rows = sales.customer_segments(spark, odd_dir).toPandas()
+    assert rows["customer_id"].is_unique
+    assert rows.groupby(["orders", "total_net"])["segment"].nunique().max() == 1
+    earning = rows["total_net"].notna() & (rows["total_net"] > 0)
+    assert ((rows["segment"] > 0) == earning).all()
+    kept = rows[earning]
+    for values in (np.log(kept["orders"]), np.log(kept["total_net"].astype(float))):
+        within = ((values - values.groupby(kept["segment"]).transform("mean")) ** 2).sum()
+        assert within <= 0.2 * ((values - values.mean()) ** 2).sum()
+
+
 def test_three_forms_of_coverage_agree(spark, small_dir):
     cov = epidemic.vaccination_coverage(spark, small_dir)
     view = epidemic.vaccination_view(spark, small_dir)
