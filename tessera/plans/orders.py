@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import TOTAL_UNITS, whole_units
-from tessera.operators.tables import VersionedTable, new_run_dir
+from tessera.operators.tables import VersionedTable, create_table, new_run_dir
 from tessera.sources.orders import ORDER_FIELDS, current_orders, latest_per_order, priced_orders, staged_orders
 
 log = logging.getLogger(__name__)
@@ -84,6 +84,16 @@ def refuse_violations(table: DataFrame) -> None:
         raise ConstraintViolation(f"refused: {what}")
 
 
+def append_orders(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Append ``rows`` to the order table ``appended_orders``, or refuse them all with
+    :class:`ConstraintViolation` when the table would then break a rule."""
+    path = f"{root}/appended_orders"
+    create_table(spark, "appended_orders", path, rows.schema)
+    refuse_violations(spark.read.parquet(path).unionByName(rows))
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _table(spark: SparkSession, root: str | None, job: str) -> VersionedTable:
     """The order table of ``root`` (a fresh run folder when None), registered
     in the catalog as ``order_table``."""

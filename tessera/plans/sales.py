@@ -74,13 +74,13 @@ def units_per_order_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A window partitioned by product would put all orders of a product (a
     handful of products share every order) into one task; instead the
-    totals are aggregated and joined back on the product text, NULL
-    matching NULL.
+    totals are aggregated, stored and joined back on the product text, NULL
+    matching NULL. If they are few, they are broadcast and no order moves.
     """
     orders = current_orders(spark, data_dir)
-    totals = orders.groupBy("product").agg(_sum_units().alias("total_units"))
+    totals = orders.groupBy(F.col("product").alias("_product")).agg(_sum_units().alias("total_units"))
     joined = orders.join(
-        totals.withColumnRenamed("product", "_product"),
+        broadcast_if_small(totals.checkpoint()),
         orders["product"].eqNullSafe(F.col("_product")),
         "inner",
     )

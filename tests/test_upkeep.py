@@ -84,6 +84,16 @@ def test_key_check_finds_null_customers_and_duplicates(spark, odd_dir):
     assert rules == {"customer_id_null", "duplicate_key"}
 
 
+def test_append_adds_all_rows_or_none(spark, scratch):
+    columns = "order_id long, customer_id long"
+    assert orders.append_orders(spark, spark.createDataFrame([(1, 7)], columns), scratch).count() == 1
+    for bad in [(2, None), (None, 7), (1, 8)]:
+        with pytest.raises(orders.ConstraintViolation):
+            orders.append_orders(spark, spark.createDataFrame([(3, 7), bad], columns), scratch)
+    table = orders.append_orders(spark, spark.createDataFrame([(2, 7)], columns), scratch)
+    assert sorted(tuple(r) for r in table.collect()) == [(1, 7), (2, 7)]
+
+
 def test_date_column_swap_keeps_fifth_position(spark, small_dir):
     out = orders.date_column_swap(spark, small_dir)
     assert out.columns == ["order_id", "customer_id", "product", "units_sold", "order_date"]
