@@ -19,6 +19,8 @@ from tessera.llm.tokens import default_vocabulary
 from tessera.operators.tables import new_run_dir
 
 SEQUENCE_LENGTH = 2048
+#: Documents are near copies when they share this percentage of their n-grams.
+NEAR_NGRAM, NEAR_PERCENT = 5, 80
 END_ID = 1
 
 
@@ -35,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with nearly equal text, the one with the smallest id stays."""
-    return one_of_each_group(docs)
+    return one_of_each_group(docs, ngram=NEAR_NGRAM, percent=NEAR_PERCENT)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

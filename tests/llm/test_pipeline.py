@@ -22,3 +22,12 @@ def test_whole_run_packs_what_is_left(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     assert pieces.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
     assert pieces.select("doc_id").distinct().count() > 100
+
+
+def test_copy_with_four_fifths_of_the_five_word_runs_goes(spark):
+    words = [f"w{n}" for n in range(50)]
+    # One changed word of 50 leaves 41 of 51 runs of five words, 80.4 %, but only 84.3 % of those of four.
+    texts = [" ".join(words), " ".join([*words[:25], "other", *words[26:]]), " ".join(words[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
