@@ -55,7 +55,7 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _split_by_key(
+def split_by_key(
     raw: DataFrame, key: list[str], checks: list[tuple[Column, str]]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(loadable rows, quarantined rows with ``reason``, the cached per-key
@@ -91,7 +91,7 @@ def _store(spark: SparkSession, root: str | None, job: str, name: str) -> Versio
     return VersionedTable(spark, name, f"{root or new_run_dir(spark, job)}/{name}")
 
 
-def _text_checks(cols: list[str]) -> list[tuple[Column, str]]:
+def text_checks(cols: list[str]) -> list[tuple[Column, str]]:
     return [(is_unreadable_number(c), f"unreadable_{c}") for c in cols]
 
 
@@ -101,8 +101,8 @@ def load_cases(
     """Load the daily case file into the typed table ``epi_cases``."""
     raw = read_declared(spark, path or table_path(data_dir, "epi_daily"), EPI_DAILY)
     key = ["location", "date"]
-    checks = _text_checks(["total_deaths", "new_deaths"])
-    good, bad, cached = _split_by_key(raw, key, checks)
+    checks = text_checks(["total_deaths", "new_deaths"])
+    good, bad, cached = split_by_key(raw, key, checks)
     typed = good.withColumns(
         {c: text_whole_number(c) for c in ["total_deaths", "new_deaths"]}
     )
@@ -121,7 +121,7 @@ def load_vaccinations(
     )
     key = ["location", "date"]
     counts = ["new_vaccinations", "total_vaccinations"]
-    good, bad, cached = _split_by_key(raw, key, _text_checks(counts))
+    good, bad, cached = split_by_key(raw, key, text_checks(counts))
     typed = good.withColumns({c: text_whole_number(c) for c in counts})
     job = "epi_vaccinations_load"
     table = _store(spark, root, job, "epi_vaccinations_typed").replace(typed)

@@ -3,10 +3,12 @@ end with the same tables as the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from support import rows_match
 
@@ -45,6 +47,32 @@ def test_case_stream_restarts_and_equals_batch_load(spark, odd_dir):
     assert rows_match(streamed.collect(), batch.select(*streamed.columns).collect())[0]
 
 
+def test_case_stream_quarantines_every_row_that_the_batch_load_does(spark):
+    work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    day = dt.datetime(2021, 3, 1)
+    # Made-up faults: a place-day with four differing rows, two rows without a key, an unreadable number.
+    faults = [("A", day, 1.0, "1"), ("A", day, 2.0, "1"), (None, day, 1.0, "1"), ("C", day, 1.0, "x"), ("D", day, 1.0, "1")]
+    later = [("A", day, 3.0, "1"), ("A", day, 4.0, "1"), ("B", None, 1.0, "1"), ("D", day, 1.0, "1"), ("E", day, 1.0, "1")]
+    rows = [
+        {"location": place, "date": date, "new_cases": cases, "total_deaths": deaths, "file": n}
+        for n, part in enumerate((faults, later))
+        for place, date, cases, deaths in part
+    ]
+    schema = StructType([*EPI_DAILY.fields, StructField("file", IntegerType())])
+    raw = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    for n in range(2):
+        raw.where(F.col("file") == n).drop("file").coalesce(1).write.parquet(str(work / f"in/{n}"))
+    # One run per file, then all of them again under compaction.
+    for root, globs in (("state", ["0", "[01]"]), ("compacted", ["[01]"])):
+        for glob in globs:
+            table = epi_streams.stream_case_load(spark, str(work / "in" / glob), str(work / root), compact_every=1)
+        assert sorted(r["location"] for r in table.collect()) == ["D", "E"]
+        batch = loads.load_cases(spark, "", path=str(work / "in/*"))
+        left_out = epi_streams.quarantined_cases(spark, str(work / root))
+        assert left_out.count() == 7
+        assert rows_match(left_out.collect(), batch.quarantine.select(*left_out.columns).collect())[0]
+
+
 def test_running_vaccinations_stream_equals_batch(spark, odd_dir):
     work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     cases = spark.read.schema(EPI_DAILY).parquet(f"{odd_dir}/epi_daily.parquet")
