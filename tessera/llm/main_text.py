@@ -24,6 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 #: Elements whose text is never read.
 SILENT = frozenset("script style noscript template svg math iframe object canvas select textarea button title head".split())
 
+#: Elements that leave an open head open; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+
+#: Elements in which, and for which, a slash closes a tag.
+FOREIGN = frozenset(("svg", "math"))
+
 #: Elements that are no part of an article.
 APART = frozenset("nav header footer aside form dialog menu".split())
 
@@ -98,7 +104,13 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in HOLDERS:
             self.end_line()
             _, apart, article = self.open[-1] if self.open else ("", 0, 0)
@@ -123,8 +135,10 @@ class _Lines(HTMLParser):
         self.tags += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # As browsers do, a slash only closes elements that hold nothing.
+        # As browsers do, a slash only closes elements that hold nothing, and those of drawings and formulas.
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN or tag in HOLDERS and any(t in FOREIGN for t, _, _ in self.open):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HOLDERS:
@@ -141,6 +155,8 @@ class _Lines(HTMLParser):
         self.tags += 1
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self.leave_head()
         if not self.silent:
             self.parts.append(data)
             if self.links:

@@ -28,6 +28,15 @@ def test_page_without_article_element():
     assert "f" not in main_text(page).split("\n\n")
 
 
+def test_head_without_end_tag_and_closed_drawings():
+    text = LONG.replace("&amp;", "&")
+    head = "<!doctype html><html><head><meta charset=utf-8><title>No</title><style>p{}</style>"
+    for start in ("<body>", "", "<div>", "<svg/>", "<body><svg><title/><style/></svg>", "<body><math/>"):
+        assert main_text(f"{head}{start}<p>{LONG}</p>") == text
+    assert main_text(f"{head}{LONG}") == text
+    assert main_text(f"{head}<script>var no;</script><link rel=x></head><body><p>{LONG}") == text
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "<div>" * 5000 + "deep"), (5, "&#x41;<p>&lt;b&gt;"), (6, "<script>x")]
     table = spark.createDataFrame([(i, h, "old") for i, h in pages], "page_id long, html string, text string")
