@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ LINES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr blockquote pre address hr fig
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words in a class, id or role that set an element apart, whatever else it is called.
+#: Words in a class, id or role that set an element apart. One that is also named as
+#: content, or is an article, stays if it holds most of the page's text.
 APART_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr"
     " popup modal overlay newsletter subscribe signup login comment comments disqus replies respond"
@@ -53,6 +55,9 @@ APART_WORDS = frozenset(
 WEAK_WORDS = frozenset("sidebar menu nav header footer masthead related recommended widget notice notices toolbar tags".split())
 CONTENT_WORDS = frozenset("content article main post entry story body text page wrapper container layout with has no".split())
 
+#: Blog software names an article's categories and tags in its class; they are topics.
+TOPICS = ("category-", "cat-", "tag-")
+
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
@@ -66,18 +71,24 @@ class _Line:
     apart: int  # 0 content, 1 set apart by name, 2 by element
 
 
-def _named_apart(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _named_apart(tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+    """Whether an element's names set it apart; None if they also call it content."""
     if tag in ("html", "body", "main"):
         return False
     named = dict(attrs)
     if "hidden" in named or named.get("aria-hidden") == "true":
         return True
-    names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-    if not names.strip():
+    names = " ".join(named.get(k) or "" for k in ("class", "id", "role")).split()
+    if not names:
         return False
-    words = {w.lower() for w in _WORD.findall(names)}
+    by_name = {name: {w.lower() for w in _WORD.findall(name)} for name in names}
+    # A name such as post-comments holds a content word but doesn't mean content.
+    content = tag == "article" or any(words and words <= CONTENT_WORDS for words in by_name.values())
+    if content:
+        by_name = {name: words for name, words in by_name.items() if not name.lower().startswith(TOPICS)}
+    words = set().union(*by_name.values())
     if words & APART_WORDS:
-        return True
+        return None if content else True
     return bool(words & WEAK_WORDS) and not words & CONTENT_WORDS
 
 
@@ -88,6 +99,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.open: list[tuple[str, int, int]] = []  # tag, how far apart, article
+        self.unsure: list[tuple[int, int]] = []  # place in open, first line
+        self.spans: list[tuple[int, int]] = []  # lines of the closed ones
         self.silent = 0
         self.articles = 0
         self.parts: list[str] = []
@@ -104,6 +117,27 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts, self.linked = [], 0
 
+    def close_from(self, at: int) -> None:
+        del self.open[at:]
+        while self.unsure and self.unsure[-1][0] >= at:
+            self.spans.append((self.unsure.pop()[1], len(self.lines)))
+
+    def finish(self) -> list[_Line]:
+        """All lines, once those of unsure elements with less than half of the text are set apart."""
+        self.close()
+        self.end_line()
+        self.close_from(0)
+        upto = [0, *accumulate(len(x.text) for x in self.lines)]
+        turns = [0] * len(upto)
+        for first, end in self.spans:
+            if 2 * (upto[end] - upto[first]) <= upto[-1]:
+                turns[first] += 1
+                turns[end] -= 1
+        for line, within in zip(self.lines, accumulate(turns)):
+            if within and not line.apart:
+                line.apart = 1
+        return self.lines
+
     def leave_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.handle_endtag("head")
@@ -118,8 +152,11 @@ class _Lines(HTMLParser):
                 apart = 3
             elif tag in APART or tag in SILENT:
                 apart = 2
-            elif apart != 2 and _named_apart(tag, attrs):
-                apart = 1
+            elif apart != 2 and (named := _named_apart(tag, attrs)) is not False:
+                if named:
+                    apart = 1
+                else:
+                    self.unsure.append((len(self.open), len(self.lines)))
             if tag in ("article", "main") and not article:
                 self.articles += 1
                 article = self.articles
@@ -146,7 +183,7 @@ class _Lines(HTMLParser):
             if at is not None:
                 self.end_line()
                 self.silent -= sum(t in SILENT for t, _, _ in self.open[at:])
-                del self.open[at:]
+                self.close_from(at)
         elif tag in LINES:
             self.end_line()
             self.heading = False
@@ -191,9 +228,8 @@ def main_text(html: str | None) -> str:
     """The content of a page, a blank line between blocks; empty if there is none."""
     parser = _Lines()
     parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = [x for x in parser.lines if not x.apart] or [x for x in parser.lines if x.apart == 1]
+    found = parser.finish()
+    lines = [x for x in found if not x.apart] or [x for x in found if x.apart == 1]
     if not lines:
         return ""
     plain = np.array([len(x.text) - min(x.linked, len(x.text)) for x in lines])

@@ -37,6 +37,19 @@ def test_head_without_end_tag_and_closed_drawings():
     assert main_text(f"{head}<script>var no;</script><link rel=x></head><body><p>{LONG}") == text
 
 
+def test_article_is_kept_whatever_its_topics():
+    text = LONG.replace("&amp;", "&")
+    around = "<div>A line outside</div>{}<div class='comment content'><p>I read this.</p></div>"
+    topics = "post category-social tag-search"
+    for tag, names in (("article", topics), ("div", topics), ("article", "post social"), ("div", "content search")):
+        page = around.format(f"<{tag} class='{names}'><p>{LONG}</p><p>{LONG}</p></{tag}>")
+        assert main_text(page).count(text) == 2, names
+        assert "I read" not in main_text(page)
+    # Longer comments don't push out an article for its topics.
+    page = f"<article class='{topics}'><p>{LONG}</p></article><p>Outside</p><div class='post-comments'>{LONG * 9}</div>"
+    assert main_text(page) == text
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "<div>" * 5000 + "deep"), (5, "&#x41;<p>&lt;b&gt;"), (6, "<script>x")]
     table = spark.createDataFrame([(i, h, "old") for i, h in pages], "page_id long, html string, text string")
