@@ -14,7 +14,7 @@ session names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -132,6 +132,11 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all committed versions, for a table kept as change sets."""
+        paths = [self._version_path(n) for n in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def notes(self) -> list[str]:
         """The commit notes of all committed versions, oldest first."""
         return [
@@ -139,6 +144,19 @@ class VersionedTable:
             for n in self.versions()
         ]
 
+    def _next_version(self) -> int:
+        children = list_children(self.spark, self.root)
+        return max((int(c[1:]) + 1 for c in children if c.startswith("v") and c[1:].isdigit()), default=0)
+
+    def add(self, changes: Iterable[tuple[DataFrame, str]]) -> None:
+        """Commit each change set with its note as a version that holds only its own rows.
+
+        Earlier versions stay valid: read the table with :meth:`read_all`.
+        """
+        for n, (df, note) in enumerate(changes, self._next_version()):
+            df.write.mode("errorifexists").parquet(self._version_path(n))
+            write_marker(self.spark, f"{self._version_path(n)}/{COMMITTED}", note)
+
     def replace(
         self,
         df: DataFrame,
@@ -153,12 +171,7 @@ class VersionedTable:
         and the previous one stays current. A folder left without a commit
         marker (failed check or crashed write) is skipped, never reused.
         """
-        existing = [
-            int(c[1:])
-            for c in list_children(self.spark, self.root)
-            if c.startswith("v") and c[1:].isdigit()
-        ]
-        path = self._version_path(max(existing) + 1 if existing else 0)
+        path = self._version_path(self._next_version())
         df.write.mode("errorifexists").parquet(path)
         if check is not None:
             check(self.spark.read.parquet(path))

@@ -181,64 +181,59 @@ def upsert(
     data_dir: str,
     root: str | None = None,
     staged: DataFrame | None = None,
-    extracts_per_commit: int | None = None,
+    extracts_per_commit: int = 1,
 ) -> DataFrame:
     """Apply the staged extracts to the order table in extract order.
 
-    Each extract is applied once: a row whose order id is in the table
-    replaces it, others are inserted, and rows without a customer go to the
-    quarantine instead. Applying extracts e1..ek in order leaves, per order
-    id, its row from the latest of them, so a run of pending extracts is
-    applied as one ``max(extracted_at)`` aggregate and committed as one new
-    version whose commit note lists exactly those extracts (the ledger).
-    ``extracts_per_commit=1`` writes the table after every single extract;
-    the default commits all pending extracts at once, which reads and writes
-    the table once instead of once per week. A stopped run resumes with the
-    first extract not in the ledger; applying an extract twice changes
-    nothing.
+    A row whose order id is in the table replaces it, others are inserted, and rows
+    without a customer go to the quarantine instead. Each extract is committed as a
+    change set of its own rows, with its time as the note, so history is never
+    rewritten; the table is each order's row from the latest extract among them, and
+    can be read as ``global_temp.order_table``. ``extracts_per_commit`` puts several
+    extracts into one commit. Whole rows are compared with those already applied: a
+    stopped run resumes where it stopped, a row that arrives later for an applied
+    extract is still applied, and applying an extract twice changes nothing.
     """
     root = root or new_run_dir(spark, "order_upsert")
     rows = (staged if staged is not None else staged_orders(spark, data_dir)).dropDuplicates()
     store = VersionedTable(spark, "order_table", f"{root}/orders")
     quarantine = VersionedTable(spark, "order_quarantine", f"{root}/quarantine")
-    applied = {ts for note in store.notes() for ts in note.split("\n") if ts}
-    extracts = [
-        r["extracted_at"]
-        for r in rows.select("extracted_at").distinct().orderBy("extracted_at").collect()
-    ]
-    pending = [ts for ts in extracts if ts.isoformat() not in applied]
-    step = extracts_per_commit or max(len(pending), 1)
-    held = store.read()
-    for i in range(0, len(pending), step):
-        group = pending[i : i + step]
-        batch = rows.where(
-            F.col("extracted_at").isin([F.lit(ts).cast("timestamp_ntz") for ts in group])
-        )
-        note = "\n".join(ts.isoformat() for ts in group)
-        rejected, earlier = batch.where(F.col("customer_id").isNull()), quarantine.read()
-        if earlier is not None:
-            rejected = earlier.unionByName(rejected).dropDuplicates()
-        quarantine.replace(rejected, note)
-        good = batch.where(F.col("customer_id").isNotNull()).select(
-            "order_id",
-            "customer_id",
-            "product",
-            whole_units("units_sold").alias("units_sold"),
-            "order_date",
-            F.col("extracted_at").alias("last_extract"),
-        )
-        if held is not None:
-            good = good.unionByName(held)
-        newest = good.groupBy("order_id").agg(
-            F.max(F.struct("last_extract", *CHANGE_FIELDS)).alias("_r")
-        )
-        held = store.replace(
-            newest.select("order_id", *[f"_r.{c}" for c in CHANGE_FIELDS], "_r.last_extract"),
-            note,
+    rejected, earlier = rows.where(F.col("customer_id").isNull()), quarantine.read()
+    if earlier is None:
+        quarantine.replace(rejected)
+    elif not rejected.subtract(earlier).isEmpty():
+        quarantine.replace(earlier.unionByName(rejected).dropDuplicates())
+    good = rows.where(F.col("customer_id").isNotNull()).select(
+        "order_id",
+        "customer_id",
+        "product",
+        whole_units("units_sold").alias("units_sold"),
+        "order_date",
+        F.col("extracted_at").alias("last_extract"),
+    )
+    applied = store.read_all()
+    pending = good if applied is None else good.select(*applied.columns).subtract(applied)
+    # Sorted, so that each extract's write skips the cached blocks of the others.
+    pending = pending.sortWithinPartitions("last_extract").persist()
+    extracts = [r[0] for r in pending.select("last_extract").distinct().orderBy("last_extract").collect()]
+    groups = [extracts[i : i + extracts_per_commit] for i in range(0, len(extracts), extracts_per_commit)]
+    store.add(
+        (
+            pending.where(F.col("last_extract").isin([F.lit(ts).cast("timestamp_ntz") for ts in group])),
+            "\n".join(ts.isoformat() for ts in group),
         )
-    if held is None:
-        raise ValueError("no extracts to apply")
-    return held
+        for group in groups
+    )
+    pending.unpersist()
+    changes = store.read_all()
+    if changes is None:
+        if rows.isEmpty():
+            raise ValueError("no extracts to apply")
+        changes = pending
+    newest = changes.groupBy("order_id").agg(F.max(F.struct("last_extract", *CHANGE_FIELDS)).alias("_r"))
+    table = newest.select("order_id", *[f"_r.{c}" for c in CHANGE_FIELDS], "_r.last_extract")
+    table.createOrReplaceGlobalTempView("order_table")
+    return table
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,6 +220,20 @@ def test_upsert_resumes_and_applying_twice_changes_nothing(spark, scratch, odd_d
     assert rows_match(again.collect(), fresh.collect())[0]
 
 
+def test_upsert_applies_rows_that_arrive_later_for_an_applied_extract(spark, scratch):
+    first = _staged(spark, scratch, (1, 7, 1.0, WEEK, 0), (1, 7, 2.0, WEEK, 1))
+    second = _staged(spark, scratch, (1, 7, 9.0, WEEK, 0), (2, 7, 3.0, WEEK, 0), (3, None, 1.0, WEEK, 1))
+    root = f"{scratch}/store"
+    orders.upsert(spark, first, root=root)
+    table = VersionedTable(spark, "orders", f"{root}/orders")
+    assert [r.count("\n") for r in table.notes()] == [0, 0]
+    for _ in range(2):
+        held = orders.upsert(spark, second, root=root)
+        assert sorted((r["order_id"], int(r["units_sold"])) for r in held.collect()) == [(1, 2), (2, 3)]
+        assert len(table.versions()) == 3
+        assert VersionedTable(spark, "order_quarantine", f"{root}/quarantine").read().count() == 1
+
+
 def test_history_rebuilds_current_table(spark, odd_dir):
     hist = orders.history(spark, odd_dir)
     current = hist.where(F.col("valid_to").isNull()).drop("valid_from", "valid_to", "version")
