@@ -13,10 +13,14 @@ session names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import lru_cache
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
@@ -40,9 +44,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm: JVMView):
+    """Looked up once: each part of a Java name costs a call to the JVM."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _path_class(spark.sparkContext._jvm)(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -62,7 +71,8 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; used as a commit record."""
     fs, p = _hadoop_fs(spark, path)
     out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
+    if text:
+        out.write(text.encode("utf-8"))
     out.close()
 
 
@@ -112,13 +122,8 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
-        out = []
-        for child in list_children(self.spark, self.root):
-            if child.startswith("v") and child[1:].isdigit():
-                n = int(child[1:])
-                if path_exists(self.spark, f"{self._version_path(n)}/{COMMITTED}"):
-                    out.append(n)
-        return out
+        fs, markers = _hadoop_fs(self.spark, f"{self.root}/v*/{COMMITTED}")
+        return sorted(int(m.getPath().getParent().getName()[1:]) for m in fs.globStatus(markers) or [])
 
     def current_version(self) -> int | None:
         v = self.versions()
@@ -132,30 +137,46 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
-    def read_all(self) -> DataFrame | None:
-        """The rows of all committed versions, for a table kept as change sets."""
-        paths = [self._version_path(n) for n in self.versions()]
+    def read_since(self, version: int = -1) -> DataFrame | None:
+        """The rows of all versions after ``version``, for a table kept as change sets."""
+        paths = [self._version_path(n) for n in self.versions() if n > version]
         return self.spark.read.parquet(*paths) if paths else None
 
     def notes(self) -> list[str]:
         """The commit notes of all committed versions, oldest first."""
-        return [
-            read_marker(self.spark, f"{self._version_path(n)}/{COMMITTED}") or ""
-            for n in self.versions()
-        ]
+        return [self.note(n) for n in self.versions()]
+
+    def note(self, version: int) -> str:
+        return read_marker(self.spark, f"{self._version_path(version)}/{COMMITTED}") or ""
 
     def _next_version(self) -> int:
         children = list_children(self.spark, self.root)
         return max((int(c[1:]) + 1 for c in children if c.startswith("v") and c[1:].isdigit()), default=0)
 
-    def add(self, changes: Iterable[tuple[DataFrame, str]]) -> None:
-        """Commit each change set with its note as a version that holds only its own rows.
+    def add_each(self, df: DataFrame, column: str) -> None:
+        """Commit the rows of each ``column`` value (a time without a zone) as a version of
+        their own, oldest first, with the time as its note.
 
-        Earlier versions stay valid: read the table with :meth:`read_all`.
+        One job writes them all to a folder beside the versions; each then moves into
+        place, so a stop in between leaves the later ones out. Earlier versions stay
+        valid: read the table with :meth:`read_since`.
         """
-        for n, (df, note) in enumerate(changes, self._next_version()):
-            df.write.mode("errorifexists").parquet(self._version_path(n))
+        epoch = dt.datetime(1970, 1, 1)
+        moment = F.timestamp_diff("MICROSECOND", F.lit(epoch).cast("timestamp_ntz"), F.col(column))
+        folder = f"{self.root}/writing-{uuid.uuid4().hex}"
+        df.withColumn("version_of", moment).write.partitionBy("version_of").parquet(folder)
+        written = sorted(
+            int(child.removeprefix("version_of="))
+            for child in list_children(self.spark, folder)
+            if child.startswith("version_of=")
+        )
+        for n, value in enumerate(written, self._next_version()):
+            fs, source = _hadoop_fs(self.spark, f"{folder}/version_of={value}")
+            if not fs.rename(source, _hadoop_fs(self.spark, self._version_path(n))[1]):
+                raise OSError(f"could not move {source} into place")
+            note = (epoch + dt.timedelta(microseconds=value)).isoformat()
             write_marker(self.spark, f"{self._version_path(n)}/{COMMITTED}", note)
+        remove_own_dir(self.spark, folder)
 
     def replace(
         self,

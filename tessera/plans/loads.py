@@ -160,17 +160,22 @@ def _append_new(spark: SparkSession, rows: DataFrame, name: str, path: str) -> D
 
 
 def _append_orders(
-    spark: SparkSession, rows: DataFrame, rejected: list[str], root: str, name: str
+    spark: SparkSession, rows: DataFrame, delivered: list[str], root: str, name: str
 ) -> LoadResult:
     """Append rows without a ``reason`` to the order table ``name``, with whole
-    units, and the columns ``rejected`` of the others to its quarantine."""
+    units, and the columns ``delivered`` of the others to its quarantine.
+
+    The table also keeps a digest of each row as delivered: rows that differ only in
+    what rounding drops are different rows, now and in later loads.
+    """
     flagged = rows.persist()
+    digest = F.xxhash64(F.to_json(F.struct(*delivered))).alias("delivered")
     good = flagged.where(F.col("reason").isNull()).select(
-        *ORDER_KEYS, "product", whole_units("units_sold").alias("units_sold"), "order_date", "extracted_at"
+        *ORDER_KEYS, "product", whole_units("units_sold").alias("units_sold"), "order_date", "extracted_at", digest
     )
-    bad = flagged.where(F.col("reason").isNotNull()).select(*rejected, "extracted_at", "reason")
+    bad = flagged.where(F.col("reason").isNotNull()).select(*delivered, "extracted_at", "reason")
     result = LoadResult(
-        _append_new(spark, good, name, f"{root}/{name}"),
+        _append_new(spark, good, name, f"{root}/{name}").drop("delivered"),
         _append_new(spark, bad, f"{name}_quarantine", f"{root}/{name}_quarantine"),
     )
     flagged.unpersist()

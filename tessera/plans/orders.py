@@ -10,16 +10,15 @@ readers never see a partial table and a refused change leaves it intact.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import TOTAL_UNITS, whole_units
-from tessera.operators.tables import VersionedTable, create_table, new_run_dir
+from tessera.operators.catalog import create_partitioned, delete_rows
+from tessera.operators.tables import VersionedTable, new_run_dir
 from tessera.sources.orders import ORDER_FIELDS, current_orders, latest_per_order, priced_orders, staged_orders
-
-log = logging.getLogger(__name__)
+from tessera.sources.tables import ORDER_EXTRACT
 
 ORDER_TABLE_COLUMNS = ["order_id", "customer_id", "product", "units_sold", "order_date"]
 CHANGE_FIELDS = ["customer_id", "product", "units_sold", "order_date"]
@@ -84,16 +83,6 @@ def refuse_violations(table: DataFrame) -> None:
         raise ConstraintViolation(f"refused: {what}")
 
 
-def append_orders(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Append ``rows`` to the order table ``appended_orders``, or refuse them all with
-    :class:`ConstraintViolation` when the table would then break a rule."""
-    path = f"{root}/appended_orders"
-    create_table(spark, "appended_orders", path, rows.schema)
-    refuse_violations(spark.read.parquet(path).unionByName(rows))
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _table(spark: SparkSession, root: str | None, job: str) -> VersionedTable:
     """The order table of ``root`` (a fresh run folder when None), registered
     in the catalog as ``order_table``."""
@@ -166,14 +155,58 @@ def delete_dated(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Delete every order whose date is set: ``DELETE ... WHERE order_date IS
-    NOT NULL``. Rows where the predicate is NULL or false stay. Logs the row
-    counts before and after."""
-    store = _table(spark, root, "order_delete_dated")
-    loaded = store.replace(_order_table(current_orders(spark, data_dir)))
-    doomed = F.coalesce(F.col("order_date").isNotNull(), F.lit(False))
-    kept = store.replace(loaded.where(~doomed))
-    log.info("order table: %d rows before delete, %d after", loaded.count(), kept.count())
-    return kept
+    NOT NULL``. Rows where the predicate is NULL or false stay.
+
+    The table is stored by order month, so months without a doomed row keep their
+    files. The view ``order_delete_report`` holds the numbers of rows before and after.
+    """
+    month = F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))
+    orders = _order_table(current_orders(spark, data_dir)).withColumn("order_month", month)
+    table = create_partitioned(spark, orders, "order_month", root or new_run_dir(spark, "order_delete_dated"))
+    counts = delete_rows(spark, table, F.col("order_date").isNotNull(), "order_month")
+    spark.createDataFrame([counts], "rows_before long, rows_after long").createOrReplaceTempView("order_delete_report")
+    return spark.table(table).drop("order_month")
+
+
+def newest_rows(changes: DataFrame) -> DataFrame:
+    """Each order's row from the latest extract among ``changes``."""
+    newest = changes.groupBy("order_id").agg(F.max(F.struct("last_extract", *CHANGE_FIELDS)).alias("_r"))
+    return newest.select("order_id", *[f"_r.{c}" for c in CHANGE_FIELDS], "_r.last_extract")
+
+
+class UpsertedOrders:
+    """The order table below ``root``: one change set per extract, and from time to time
+    the whole table as it stood after one of them, which reads start from."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.changes = VersionedTable(spark, "order_changes", f"{root}/orders")
+        self.whole = VersionedTable(spark, "order_table", f"{root}/orders-whole")
+
+    def _whole_up_to(self) -> int:
+        version = self.whole.current_version()
+        return -1 if version is None else int(self.whole.note(version))
+
+    def read(self) -> DataFrame | None:
+        """The table, None before the first extract."""
+        newer = self.changes.read_since(self._whole_up_to())
+        whole = self.whole.read()
+        if newer is None:
+            return whole
+        return newest_rows(newer if whole is None else whole.unionByName(newer))
+
+    def apply(self, rows: DataFrame, compact_every: int) -> None:
+        """Commit the rows not yet applied, each extract on its own."""
+        applied = self.changes.read_since()
+        if applied is not None:
+            # Only the extracts that are delivered again can hold applied rows.
+            first, last = rows.agg(F.min("last_extract"), F.max("last_extract")).first()
+            again = F.col("last_extract").between(*(F.lit(t).cast("timestamp_ntz") for t in (first, last)))
+            rows = rows.subtract(applied.select(*rows.columns).where(again))
+        # Neighbouring tasks write an extract, so it gets few files and no task a large one.
+        self.changes.add_each(rows.repartitionByRange("last_extract", "order_id").distinct(), "last_extract")
+        latest = self.changes.current_version()
+        if latest is not None and latest - self._whole_up_to() >= compact_every:
+            self.whole.replace(self.read(), note=str(latest))
 
 
 def upsert(
@@ -181,28 +214,29 @@ def upsert(
     data_dir: str,
     root: str | None = None,
     staged: DataFrame | None = None,
-    extracts_per_commit: int = 1,
+    compact_every: int = 26,
 ) -> DataFrame:
     """Apply the staged extracts to the order table in extract order.
 
     A row whose order id is in the table replaces it, others are inserted, and rows
     without a customer go to the quarantine instead. Each extract is committed as a
-    change set of its own rows, with its time as the note, so history is never
-    rewritten; the table is each order's row from the latest extract among them, and
-    can be read as ``global_temp.order_table``. ``extracts_per_commit`` puts several
-    extracts into one commit. Whole rows are compared with those already applied: a
-    stopped run resumes where it stopped, a row that arrives later for an applied
-    extract is still applied, and applying an extract twice changes nothing.
+    change set of its own rows, with its time as the note. After ``compact_every`` of
+    them the whole table is stored too, so that reading it doesn't take longer with
+    every week. It can be read as ``global_temp.order_table``. Whole rows are compared
+    with those already applied from the same extracts: a stopped run resumes where it
+    stopped, a row that arrives later for an applied extract is still applied, and
+    applying an extract twice changes nothing.
     """
     root = root or new_run_dir(spark, "order_upsert")
-    rows = (staged if staged is not None else staged_orders(spark, data_dir)).dropDuplicates()
-    store = VersionedTable(spark, "order_table", f"{root}/orders")
+    rows = staged if staged is not None else staged_orders(spark, data_dir)
     quarantine = VersionedTable(spark, "order_quarantine", f"{root}/quarantine")
-    rejected, earlier = rows.where(F.col("customer_id").isNull()), quarantine.read()
+    reason = F.lit("customer_id_null").alias("reason")
+    rejected = rows.where(F.col("customer_id").isNull()).select(*ORDER_EXTRACT.names, reason).distinct()
+    earlier = quarantine.read()
     if earlier is None:
         quarantine.replace(rejected)
     elif not rejected.subtract(earlier).isEmpty():
-        quarantine.replace(earlier.unionByName(rejected).dropDuplicates())
+        quarantine.replace(earlier.union(rejected).distinct())
     good = rows.where(F.col("customer_id").isNotNull()).select(
         "order_id",
         "customer_id",
@@ -211,27 +245,13 @@ def upsert(
         "order_date",
         F.col("extracted_at").alias("last_extract"),
     )
-    applied = store.read_all()
-    pending = good if applied is None else good.select(*applied.columns).subtract(applied)
-    # Sorted, so that each extract's write skips the cached blocks of the others.
-    pending = pending.sortWithinPartitions("last_extract").persist()
-    extracts = [r[0] for r in pending.select("last_extract").distinct().orderBy("last_extract").collect()]
-    groups = [extracts[i : i + extracts_per_commit] for i in range(0, len(extracts), extracts_per_commit)]
-    store.add(
-        (
-            pending.where(F.col("last_extract").isin([F.lit(ts).cast("timestamp_ntz") for ts in group])),
-            "\n".join(ts.isoformat() for ts in group),
-        )
-        for group in groups
-    )
-    pending.unpersist()
-    changes = store.read_all()
-    if changes is None:
+    orders = UpsertedOrders(spark, root)
+    orders.apply(good, compact_every)
+    table = orders.read()
+    if table is None:
         if rows.isEmpty():
             raise ValueError("no extracts to apply")
-        changes = pending
-    newest = changes.groupBy("order_id").agg(F.max(F.struct("last_extract", *CHANGE_FIELDS)).alias("_r"))
-    table = newest.select("order_id", *[f"_r.{c}" for c in CHANGE_FIELDS], "_r.last_extract")
+        table = good
     table.createOrReplaceGlobalTempView("order_table")
     return table
 

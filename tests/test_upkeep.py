@@ -10,11 +10,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from support import rows_match
 
+from tessera.operators.catalog import add_column, append_rows, create_changeable, create_partitioned, delete_rows, drop_column
 from tessera.operators.tables import VersionedTable
-from tessera.plans import dashboard, epidemic, loads, orders, sales
+from tessera.plans import dashboard, epidemic, loads, orders, sales, sheets, weekly
 from tessera.sources.tables import EPI_DAILY, ORDER_EXTRACT, LayoutChanged, read_declared
 
 
@@ -86,14 +88,83 @@ def test_key_check_finds_null_customers_and_duplicates(spark, odd_dir):
 
 def test_append_adds_all_rows_or_none(spark, scratch):
     columns = "order_id long, customer_id long"
-    assert orders.append_orders(spark, spark.createDataFrame([(1, 7)], columns), scratch).count() == 1
+    assert sheets.append_orders(spark, spark.createDataFrame([(1, 7)], columns), scratch).count() == 1
     for bad in [(2, None), (None, 7), (1, 8)]:
         with pytest.raises(orders.ConstraintViolation):
-            orders.append_orders(spark, spark.createDataFrame([(3, 7), bad], columns), scratch)
-    table = orders.append_orders(spark, spark.createDataFrame([(2, 7)], columns), scratch)
+            sheets.append_orders(spark, spark.createDataFrame([(3, 7), bad], columns), scratch)
+    table = sheets.append_orders(spark, spark.createDataFrame([(2, 7)], columns), scratch)
     assert sorted(tuple(r) for r in table.collect()) == [(1, 7), (2, 7)]
 
 
+def test_append_goes_by_position_and_reads_text(spark, scratch):
+    first = spark.createDataFrame([(1, 7, "Cake", None)], "order_id long, customer_id long, product string, d timestamp_ntz")
+    sheets.append_orders(spark, first, scratch)
+    text = "F1 string, F2 string, F3 string, F4 string"
+    table = sheets.append_orders(spark, spark.createDataFrame([("2", "7", "3", "2021-03-01 10:30:00")], text), scratch)
+    assert sorted(tuple(r) for r in table.collect())[1] == (2, 7, "3", dt.datetime(2021, 3, 1, 10, 30))
+    for bad in [("x", "7", "a", None), ("3", "7", "a", "March"), ("3", "", "a", None)]:
+        with pytest.raises(orders.ConstraintViolation, match="unreadable"):
+            sheets.append_orders(spark, spark.createDataFrame([("4", "7", "a", None), bad], text), scratch)
+    assert spark.read.parquet(f"{scratch}/appended_orders").count() == 2
+
+
+def test_sheets_are_taken_whole_in_order(spark, scratch):
+    # Made-up sheets: 2 clashes with 1, so 3, which only clashes with 2, is fine; 5 repeats an id.
+    rows = [(1, "1"), (1, "2"), (2, "2"), (2, "3"), (3, "3"), (4, "4"), (5, "5"), (5, "5"), (6, None), (7, "1")]
+    text = spark.createDataFrame([(s, i, "7", "Cake", "2.5", None) for s, i in rows], "sheet long, a string, b string, c string, d string, e string")
+    table, refused = sheets.append_sheets(spark, text, scratch)
+    assert sorted(r["order_id"] for r in table.collect()) == [1, 2, 3, 4]
+    assert {r["units_sold"] for r in table.collect()} == {3}
+    assert {r["sheet"]: r["reason"] for r in refused.collect()} == {
+        2: "order_id in the table", 5: "repeated order_id", 6: "missing order_id", 7: "order_id in the table"
+    }
+    table, refused = sheets.append_sheets(spark, text.where("sheet in (3, 5)").dropDuplicates(["a"]), scratch)
+    assert (table.count(), [r["sheet"] for r in refused.collect()]) == (5, [3])
+    assert sheets.append_sheets(spark, text.drop("e"), scratch)[1].count() == 7
+    assert sheets.append_sheets(spark, text.where("false"), scratch)[0].count() == 5
+
+
+def _files(folder):
+    return {f: f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_delete_writes_only_months_with_doomed_rows(spark, scratch):
+    rows = spark.createDataFrame([(n, f"m{n % 4}") for n in range(40)], "n int, month string")
+    table = create_partitioned(spark, rows, "month", scratch)
+    before = _files(scratch)
+    # All of m1, half of m2, and a predicate that is NULL for m3.
+    doomed = F.when(F.col("month") == "m1", True).when(F.col("month") == "m2", F.col("n") < 20).when(F.col("month") == "m3", None)
+    assert delete_rows(spark, table, doomed, "month") == (40, 25)
+    assert sorted(r["n"] for r in spark.table(table).collect()) == sorted(
+        n for n in range(40) if n % 4 in (0, 3) or (n % 4 == 2 and n >= 20)
+    )
+    after = _files(scratch)
+    assert {f.parent.name for f in before.items() ^ after.items() for f in [f[0]]} == {"month=m1", "month=m2"}
+
+
+def test_columns_come_and_go_without_writing_rows(spark, scratch):
+    name = "changeable_test"
+    create_changeable(spark, name, f"{scratch}/t", StructType.fromDDL("a int, b string"))
+    append_rows(spark, name, spark.createDataFrame([(1, "old")], "a int, b string"))
+    files = _files(scratch)
+    drop_column(spark, name, "b")
+    add_column(spark, name, "b", "string")
+    add_column(spark, name, "c", "int")
+    assert _files(scratch) == files
+    append_rows(spark, name, spark.createDataFrame([("new", 2)], "b string, a int"))
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, None, None), (2, "new", None)]
+    with pytest.raises(ValueError):
+        append_rows(spark, name, spark.createDataFrame([(1,)], "d int"))
+
+
+def test_rows_that_differ_below_rounding_both_stay(spark, scratch):
+    data = _staged(spark, scratch, (1, 7, 2.3, WEEK, 0), (1, 7, 2.4, WEEK, 0), (1, 7, 2.4, WEEK, 0))
+    for _ in range(2):
+        table = loads.load_order_extracts(spark, data, root=f"{scratch}/store").table
+        assert [r["units_sold"] for r in table.collect()] == [2, 2]
+    assert "delivered" not in table.columns
+
+
 def test_date_column_swap_keeps_fifth_position(spark, small_dir):
     out = orders.date_column_swap(spark, small_dir)
     assert out.columns == ["order_id", "customer_id", "product", "units_sold", "order_date"]
@@ -207,11 +278,10 @@ def test_upsert_resumes_and_applying_twice_changes_nothing(spark, scratch, odd_d
     cut = extracts[5]
     root = f"{scratch}/store"
     # A run that stopped after the first six extracts, one commit each.
-    orders.upsert(spark, odd_dir, root=root, staged=staged.where(F.col("extracted_at") <= cut),
-                  extracts_per_commit=1)
+    orders.upsert(spark, odd_dir, root=root, staged=staged.where(F.col("extracted_at") <= cut))
     table = VersionedTable(spark, "orders", f"{root}/orders")
     assert len(table.versions()) == 6
-    resumed = orders.upsert(spark, odd_dir, root=root, staged=staged, extracts_per_commit=50)
+    resumed = orders.upsert(spark, odd_dir, root=root, staged=staged)
     fresh = orders.upsert(spark, odd_dir)
     assert rows_match(resumed.collect(), fresh.collect())[0]
     n = len(table.versions())
@@ -234,6 +304,21 @@ def test_upsert_applies_rows_that_arrive_later_for_an_applied_extract(spark, scr
         assert VersionedTable(spark, "order_quarantine", f"{root}/quarantine").read().count() == 1
 
 
+def test_weekly_runs_log_each_extract_once(spark, scratch, odd_dir):
+    """Two runs, the second after a stop that left the table ahead of the log."""
+    whole = weekly.weekly_run(spark, odd_dir).collect()
+    staged = spark.read.parquet(f"{odd_dir}/order_extract.parquet")
+    cut = F.col("extracted_at") < F.lit(whole[9]["extracted_at"]).cast("timestamp_ntz")
+    early, root = _copy_tables(odd_dir, scratch), f"{scratch}/store"
+    Path(early, "order_extract.parquet").rename(Path(early, "all.parquet"))
+    staged.where(cut).write.parquet(f"{early}/order_extract.parquet")
+    assert weekly.weekly_run(spark, early, root).count() == 9
+    orders.upsert(spark, odd_dir, root, staged=staged.where(F.col("extracted_at") < F.lit(whole[12]["extracted_at"]).cast("timestamp_ntz")))
+    for _ in range(2):
+        assert rows_match(weekly.weekly_run(spark, odd_dir, root).collect(), whole)[0]
+    assert sum(r["inserted"] for r in whole) == whole[-1]["table_rows"] == spark.table("global_temp.order_table").count()
+
+
 def test_history_rebuilds_current_table(spark, odd_dir):
     hist = orders.history(spark, odd_dir)
     current = hist.where(F.col("valid_to").isNull()).drop("valid_from", "valid_to", "version")
