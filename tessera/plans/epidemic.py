@@ -484,6 +484,14 @@ FROM cases JOIN vaccinations USING (location, date)
 """
 
 
+def running_vaccinations_query(data_dir: str) -> str:
+    """Running vaccinations per country, as SQL over the files in ``data_dir``."""
+    return RUNNING_VACCINATIONS.format(
+        cases=table_path(data_dir, "epi_daily"),
+        vaccinations=table_path(data_dir, "epi_vaccinations"),
+    )
+
+
 def vaccination_view(
     spark: SparkSession, data_dir: str, name: str = "country_running_vaccinations"
 ) -> DataFrame:
@@ -491,11 +499,7 @@ def vaccination_view(
 
     Reading it recomputes from the files then present. It holds no percentage.
     """
-    query = RUNNING_VACCINATIONS.format(
-        cases=table_path(data_dir, "epi_daily"),
-        vaccinations=table_path(data_dir, "epi_vaccinations"),
-    )
-    return publish_view(spark, query, name)
+    return publish_view(spark, running_vaccinations_query(data_dir), name)
 
 
 def vaccination_vs_fatality(spark: SparkSession, data_dir: str) -> DataFrame:

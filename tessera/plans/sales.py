@@ -276,7 +276,8 @@ LEFT JOIN (SELECT DISTINCT * FROM parquet.`{customers}`) USING (customer_id)
 """
 
 
-def _detail_query(data_dir: str) -> str:
+def detail_query(data_dir: str) -> str:
+    """The query behind :func:`detail`."""
     return DETAIL.format(
         orders=table_path(data_dir, "order_extract"),
         prices=table_path(data_dir, "product_prices"),
@@ -286,7 +287,7 @@ def _detail_query(data_dir: str) -> str:
 
 def detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced order with its price, revenue and customer fields."""
-    return spark.sql(_detail_query(data_dir))
+    return spark.sql(detail_query(data_dir))
 
 
 def sales_detail_view(
@@ -297,7 +298,7 @@ def sales_detail_view(
     The order side is shuffled on customer id; adaptive execution splits the
     partition of a hot customer across tasks (skew join).
     """
-    return publish_view(spark, _detail_query(data_dir), name)
+    return publish_view(spark, detail_query(data_dir), name)
 
 
 def _per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +464,7 @@ def customer_product_period(
 def register_customer_period_report(spark: SparkSession, data_dir: str) -> str:
     """Register ``customer_period_revenue(customer_id BIGINT)``: revenue per
     product type of one customer within the reporting period."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW priced_order_detail AS {_detail_query(data_dir)}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW priced_order_detail AS {detail_query(data_dir)}")
     start = PERIOD_START.strftime("%Y-%m-%d %H:%M:%S")
     end = PERIOD_END.strftime("%Y-%m-%d %H:%M:%S")
     spark.sql(

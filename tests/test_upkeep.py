@@ -9,12 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from support import rows_match
 
 from tessera.operators.catalog import add_column, append_rows, create_changeable, create_partitioned, delete_rows, drop_column
+from tessera.operators.reports import Report, View, open_published, publish
 from tessera.operators.tables import VersionedTable
 from tessera.plans import dashboard, epidemic, loads, orders, sales, sheets, weekly
 from tessera.sources.tables import EPI_DAILY, ORDER_EXTRACT, LayoutChanged, read_declared
@@ -366,6 +368,24 @@ def test_views_show_files_added_later(spark, scratch, odd_dir):
     assert all(a > b for a, b in zip(after, before))
 
 
+def test_published_offer_replaces_the_last_one(spark, scratch):
+    one, two = View("offer_one", "SELECT 1 AS a"), Report("offer_two", "SELECT offer_two.x + 1 AS a", ("x INT",))
+    user = spark.newSession()
+    with pytest.raises(LookupError):
+        open_published(user, scratch)
+    publish(spark, [one, Report("offer_two", "SELECT 0 AS a")], scratch)
+    open_published(user, scratch)
+    assert user.sql("SELECT * FROM offer_one").first()["a"] == 1
+    assert user.sql("SELECT * FROM offer_two()").first()["a"] == 0
+    publish(spark, [two], scratch)
+    with pytest.raises(AnalysisException):
+        publish(spark, [View("offer_three", "SELECT b FROM nowhere")], scratch)
+    for session in (user, spark.newSession()):
+        assert [d["name"] for d in open_published(session, scratch).collect()] == ["offer_two"]
+        assert session.sql("SELECT * FROM offer_two(x => 4)").first()["a"] == 5
+        assert not session.catalog.tableExists("offer_one")
+
+
 def test_dashboard_withdraws_panels_and_keeps_names(spark, scratch, odd_dir):
     root = f"{scratch}/dashboard"
     dashboard.refresh(spark, odd_dir, root)
