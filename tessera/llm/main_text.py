@@ -47,8 +47,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 APART_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr"
     " popup modal overlay newsletter subscribe signup login comment comments disqus replies respond"
-    " navigation navbar breadcrumb breadcrumbs pagination pager share sharing social copyright"
-    " contentinfo complementary search alert".split()
+    " navigation navbar breadcrumb breadcrumbs pagination pager contentinfo complementary".split()
+)
+
+#: Words that do so only in a name that holds no others than these, the ones above and ``AROUND``:
+#: share-buttons, but not share-price.
+MAYBE_APART = frozenset("share sharing social copyright search alert".split())
+AROUND = frozenset(
+    "bar box button buttons icon icons link links list media form field block section area post page site top"
+    " bottom left right js".split()
 )
 
 #: Words that do so unless the element is also named as content.
@@ -67,6 +74,7 @@ class _Line:
     tags: int
     linked: int
     heading: bool
+    paragraph: bool
     article: int  # number of the enclosing article, 0 outside
     apart: int  # 0 content, 1 set apart by name, 2 by element
 
@@ -87,7 +95,8 @@ def _named_apart(tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
     if content:
         by_name = {name: words for name, words in by_name.items() if not name.lower().startswith(TOPICS)}
     words = set().union(*by_name.values())
-    if words & APART_WORDS:
+    plain = APART_WORDS | WEAK_WORDS | MAYBE_APART | AROUND
+    if words & APART_WORDS or any(w & MAYBE_APART and w <= plain for w in by_name.values()):
         return None if content else True
     return bool(words & WEAK_WORDS) and not words & CONTENT_WORDS
 
@@ -105,7 +114,7 @@ class _Lines(HTMLParser):
         self.articles = 0
         self.parts: list[str] = []
         self.tags = self.linked = self.links = 0
-        self.heading = False
+        self.heading = self.paragraph = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -113,7 +122,7 @@ class _Lines(HTMLParser):
             _, apart, article = self.open[-1] if self.open else ("", 0, 0)
             if apart == 3:  # the header of an article: only its headings count
                 apart = 0 if self.heading else 2
-            self.lines.append(_Line(text, self.tags, self.linked, self.heading, article, apart))
+            self.lines.append(_Line(text, self.tags, self.linked, self.heading, self.paragraph, article, apart))
             self.tags = 0
         self.parts, self.linked = [], 0
 
@@ -165,6 +174,7 @@ class _Lines(HTMLParser):
         elif tag in LINES:
             self.end_line()
             self.heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+            self.paragraph = tag in ("p", "blockquote", "pre")
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         elif tag == "a":
@@ -186,7 +196,7 @@ class _Lines(HTMLParser):
                 self.close_from(at)
         elif tag in LINES:
             self.end_line()
-            self.heading = False
+            self.heading = self.paragraph = False
         elif tag == "a":
             self.links = 0
         self.tags += 1
@@ -238,20 +248,19 @@ def main_text(html: str | None) -> str:
     article = np.array([x.article for x in lines])
     inside = int(weight[article > 0].sum())
     if inside and 2 * inside >= int(weight.sum()):
-        # Of several articles, those with a fair share of the text.
-        shares = np.bincount(article, weight)
-        shares[0] = 0
-        kept = shares[article] * 10 >= shares.max()
+        kept = article > 0
     elif weight.any():
         first, last = np.flatnonzero(weight)[[0, -1]]
-        # Smoothing pulls down the paragraphs at a region's edges.
-        alike = 2 * plain >= np.median(plain[weight > 0])
+        # Smoothing pulls down the paragraphs at a region's edges. One that is a link is text too,
+        # unlike the items of a menu.
+        text = np.array([len(x.text) if x.paragraph else n for x, n in zip(lines, plain, strict=True)])
+        alike = 2 * text >= np.median(plain[weight > 0])
         while first and (lines[first - 1].heading or alike[first - 1]):
             first -= 1
         while last + 1 < len(lines) and alike[last + 1]:
             last += 1
         place = np.arange(len(lines))
-        mostly_links = np.array([2 * x.linked > len(x.text) for x in lines])
+        mostly_links = np.array([2 * x.linked > len(x.text) and not x.paragraph for x in lines])
         kept = (place >= first) & (place <= last) & ~mostly_links
     else:
         kept = chosen

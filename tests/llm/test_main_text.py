@@ -28,6 +28,25 @@ def test_page_without_article_element():
     assert "f" not in main_text(page).split("\n\n")
 
 
+def test_no_text_of_the_content_is_dropped():
+    text = LONG.replace("&amp;", "&")
+    link = f"<p><a href='/x'>{LONG}</a></p>"
+    menu = "<ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>"
+    assert main_text(f"{menu}<p>{LONG}</p>{link}<p>{LONG}</p>{link}").split("\n\n") == [text] * 4
+    for name in ("share-price", "search-results", "social-history", "alert-levels"):
+        assert main_text(f"<article><p>{LONG}</p><div class='{name}'>{LONG}</div></article>").count(text) == 2
+    for name in ("share", "social-share-buttons", "search-form"):
+        assert main_text(f"<article><p>{LONG}</p><div class='{name}'>{LONG}</div></article>") == text
+    short = f"<article><p>{LONG * 30}</p></article><article><p>Short news.</p></article>"
+    assert main_text(short).endswith("Short news.")
+
+
+def test_repeated_rows_and_a_very_long_page(spark):
+    page = "<article>" + f"<p>{LONG}</p>" * 20_000 + "</article>"
+    rows = extract_main_text(spark.createDataFrame([(1, page), (1, page)], "page_id long, html string")).collect()
+    assert [r["text"].count("A paragraph") for r in rows] == [20_000] * 2
+
+
 def test_head_without_end_tag_and_closed_drawings():
     text = LONG.replace("&amp;", "&")
     head = "<!doctype html><html><head><meta charset=utf-8><title>No</title><style>p{}</style>"
