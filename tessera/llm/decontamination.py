@@ -227,7 +227,7 @@ def without_benchmark(docs: DataFrame, items: DataFrame, words: int = 5, least:
     Rows with a null id stay, as their matches can't be told apart.
     """
     found = benchmark_passages(docs, items, words, least).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Lines are compared without white space at their ends and with A-Z as a-z. A
 line found in enough documents stays only in the document with the smallest id
-that holds it. Lines are exploded as 128-bit hashes, counted per hash over
-distinct documents, and the hashes to drop are joined back to each document,
-whose other lines keep their places.
+that holds it. Lines are exploded with their positions as 128-bit hashes and counted
+per hash over distinct documents. The positions of the ones to drop go back to their
+documents, which are put together again from the others.
 """
 
 from __future__ import annotations
@@ -45,40 +45,41 @@ def drop_shared_lines(
     spark = docs.sparkSession
     scratch = new_run_dir(spark, "line-dedup")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    # Each document's own repeats of a line count once.
     (
         docs.where("doc_id is not null")
-        .select("doc_id", F.explode(lines).alias("line"))
-        .select("doc_id", _line_key(F.col("line")).alias("key"))
+        .select("doc_id", F.posexplode(lines).alias("at", "line"))
+        .select("doc_id", "at", _line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select("doc_id", _hashed(F.col("key")).alias("key"))
-        .distinct()
+        .select("doc_id", "at", _hashed(F.col("key")).alias("key"))
         .write.parquet(f"{scratch}/lines")
     )
     held = spark.read.parquet(f"{scratch}/lines")
-    shared = (
-        held.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-    )
+    first, last = F.min("doc_id"), F.max("doc_id")
+    often = first < last if min_documents == 2 else F.count_distinct("doc_id") >= min_documents
+    shared = held.groupBy("key").agg(first.alias("keeper"), often.alias("often")).where("often").drop("often")
+    # Stored, so that Spark can split the partition of a line that very many documents hold:
+    # it doesn't when one side of a join has just been aggregated.
+    shared.write.parquet(f"{scratch}/shared")
     drops = (
-        held.join(shared, "key")
+        held.join(spark.read.parquet(f"{scratch}/shared"), "key")
         .where(F.col("doc_id") > F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_list("key").alias("_drops"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("at").alias("drops"))
     )
-    joined = docs.join(drops, docs["doc_id"] == drops["_doc"], "left")
-
-    def stays(line: Column) -> Column:
-        key = F.transform(F.array(_line_key(line)), lambda k: _hashed(k))[0]
-        return ~F.array_contains(F.col("_drops"), key) | (F.char_length(_line_key(line)) < min_chars)
-
-    kept = F.when(F.col("_drops").isNull(), lines).otherwise(F.filter(lines, stays))
-    others = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return joined.select(*others, F.size(lines).cast("long").alias("n_lines"), kept.alias("_kept")).select(
-        *(F.col(f"`{c}`") if c != "text" else F.array_join("_kept", "\n").alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")),
-        "n_lines",
-        (F.col("n_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
+    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    record = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("record")
+    joined = docs.select("doc_id", lines.alias("lines"), record).join(drops, "doc_id", "left")
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept = F.transform(F.array_except(places, "drops"), lambda at: F.get("lines", at))
+    joined = joined.select("record", "lines", F.when(F.col("drops").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
+    return joined.select(
+        *(
+            F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"record.`{c}`").alias(c)
+            for c in docs.columns
+            if c not in ("n_lines", "n_dropped")
+        ),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
     )
 
 

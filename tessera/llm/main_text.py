@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.llm.columns import map_batches
+
 #: Elements whose text is never read.
 SILENT = frozenset("script style noscript template svg math iframe object canvas select textarea button title head".split())
 
@@ -285,7 +287,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text")
             )
 
     schema = pages.select(*(f"`{f.name}`" for f in fields)).schema.add(into, "string")
-    return pages.mapInArrow(run, schema)
+    return map_batches(pages, run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -354,7 +354,7 @@ def one_of_each_group(docs: DataFrame, ngram: int = 4, percent: int = 85) -> Dat
     """
     found = similar_components(docs, ngram, percent)
     others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

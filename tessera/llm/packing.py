@@ -99,7 +99,7 @@ class _Stream:
         self.size = 0
 
     def add(self, doc_id: int | None, text: str | None) -> None:
-        ids = self.encoder.encode_to_numpy(text or "").astype(np.uint32)
+        ids = self.encoder.encode_to_numpy(text or "", allowed_special="all").astype(np.uint32)
         ids = np.append(ids, np.uint32(self.end_id))
         self.parts.append(ids)
         self.docs.append((doc_id, 0, len(ids)))
@@ -154,7 +154,7 @@ def pack(docs: DataFrame, length: int, end_id: int, vocabulary: str) -> DataFram
     ``docs`` needs ``doc_id`` and ``text`` (null: empty, so just the end id); other
     columns are ignored. A piece holds ``length`` ids of one document after its
     first ``start``, at ``offset`` of sequence ``sequence_id``; ``ids`` are unsigned
-    32-bit little-endian. Every id is in exactly one piece. ``doc_tokens`` counts
+    32-bit little-endian. A special token's string in a text becomes its id. Every id is in exactly one piece. ``doc_tokens`` counts
     the document's ids with the end id. Repeated rows are packed once each.
     """
 

@@ -2,9 +2,9 @@
 
 Mail addresses, IPv4 addresses, payment cards and international phone numbers
 follow from patterns and checks alone. Names, phone numbers without a country
-code and identity numbers look like much else, so three labellers vote on them: a
-pattern for their form, a gazetteer of names, prefixes and endings, and the words
-around. Expectation-maximisation estimates from all votes how reliable each
+code, identity numbers, and secrets such as keys and tokens look like much else, so
+three labellers vote on them: a pattern for their form, a gazetteer of names or, where
+none can list the values, their layout, and the words around. Expectation-maximisation estimates from all votes how reliable each
 labeller is. The resulting probabilities then train a logistic classifier, and
 what it takes for personal data joins the spans.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.operators.tables import new_run_dir
 
 #: Kinds in the order in which spans are listed; the first four are pattern kinds.
-KINDS = ("email", "ip", "card", "phone", "id", "name")
+KINDS = ("email", "ip", "card", "phone", "id", "name", "secret")
 
 # The looks behind and the possessive repeats (++) change no match: they keep the
 # search from trying every place inside a long run of letters or digits.
@@ -47,6 +47,17 @@ NAME = (
     r"(?<![\p{L}\p{N}._%+@-])\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+(?![\p{L}\p{N}_%+@-]|\.[\p{L}\p{N}])"
 )
 
+#: A run of at least 20 letters and digits, both of them, as keys and tokens are written.
+SECRET = (
+    r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]{0,99}[0-9])(?=[0-9_+/-]{0,99}[A-Za-z])[A-Za-z0-9_+/-]{20,}+={0,2}+"
+    r"(?![A-Za-z0-9_@]|\.[A-Za-z0-9])"
+)
+#: Beginnings and lengths of well-known keys. Hexadecimal ones look like any digest.
+KEY_FORM = (
+    r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}"
+    r"|[sr]k_(?:live|test)_[A-Za-z0-9]{20,}|xox[abp]-[A-Za-z0-9-]{20,})$"
+)
+
 #: Common given names in the languages of the corpus.
 GIVEN_NAMES = (
     "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Mark"
@@ -69,9 +80,12 @@ OTHER_NAMES = (
 CUES = {
     "phone": r"phone|call|tel\b|tel\.|mobile|cell|fax|whatsapp|telefon|téléphone|teléfono|reach me",
     "id": r"ssn|social security|identity|passport|taxpayer|\bid\b|ausweis|identité|identidad|\bdni\b",
+    "secret": r"secret|token|password|passwd|api.?key|access.?key|private.?key|credential|\bkey\b|\bauth|bearer",
     "name": r"\bmr\b|\bmrs\b|\bms\b|\bdr\b|\bprof\b|name|regards|sincerely|signed|dear|contact|herr|frau"
     r"|monsieur|madame|señora?|author|patient|customer",
 }
+#: What long runs of letters and digits mostly are elsewhere.
+DIGESTS = r"commit|sha-?[0-9]|md5|checksum|digest|hash|revision|uuid|https?|href|src=|file|path|version"
 CONTRARY = r"order|invoice|version|total|isbn|serial|model|part|price|page|amount|code|street|university|city of|[=#$€£]"
 
 #: Distinct shapes that the classifier tells apart; others share their numbers.
@@ -154,27 +168,37 @@ def _vote(for_it: Column, against: Column) -> Column:
 def _judged(span: Column) -> Column:
     """A doubtful span with its kind, the three votes and the classifier's features."""
     text, around = span["text"], F.concat_ws(" ", span["before"], span["after"])
-    number = text.rlike("^[0-9]")
-    kind = F.when(~number, "name").when(text.rlike("^[0-9]{3}-[0-9]{2}-"), "id").otherwise("phone")
+    secret = text.rlike("^[A-Za-z0-9_+/=-]{20,}$")
+    number = text.rlike("^[0-9]") & ~secret
+    kind = F.when(secret, "secret").when(~number, "name").when(text.rlike("^[0-9]{3}-[0-9]{2}-"), "id").otherwise("phone")
     words = F.split(text, " ")
-    pattern = F.when(
+    pattern = F.when(secret, _vote(text.rlike(KEY_FORM), text.rlike("[/_-].*[/_-].*[/_-]"))).when(
         number,
         F.when(kind == "id", _vote(~text.rlike("^(000|666|9)|-00-|-0000$"), text.rlike("^(000|666|9)|-00-|-0000$")))
         .otherwise(_vote(text.rlike("^[2-9][0-9]{2}.[2-9]"), ~text.rlike("^[2-9][0-9]{2}.[2-9]"))),
     ).otherwise(F.when(F.exists(words, lambda w: F.char_length(w) > 14), -1).otherwise(0))
-    gazetteer = F.when(number, 0).otherwise(
+    gazetteer = (
+        # Random letters of both cases and digits make a secret, long words in it don't. A lone
+        # number follows a colon or bracket, one in a table stands among others.
+        F.when(secret, _vote(text.rlike("(?=.*[a-z])(?=.*[A-Z].*[A-Z]).*[0-9].*[0-9]"), text.rlike("[a-z]{7}|[A-Z]{7}")))
+        .when(number, _vote(span["before"].rlike(r"[:(]\s*$"), around.rlike("[0-9]{3}.*[0-9]{3}")))
+    ).otherwise(
         _vote(
             F.arrays_overlap(words, F.array(*map(F.lit, GIVEN_NAMES))),
             F.arrays_overlap(words, F.array(*map(F.lit, OTHER_NAMES))),
         )
     )
     cue = (
-        F.when(kind == "name", around.rlike(CUES["name"]))
+        F.when(secret, around.rlike(CUES["secret"]))
+        .when(kind == "name", around.rlike(CUES["name"]))
         .when(kind == "id", around.rlike(CUES["id"]))
         .otherwise(around.rlike(CUES["phone"]))
     )
-    context = F.when(cue, 1).when(around.rlike(CONTRARY), -1).otherwise(0)
-    shape = F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), r"\p{Ll}+", "a")
+    against = F.when(secret, around.rlike(DIGESTS)).otherwise(around.rlike(CONTRARY))
+    context = F.when(cue, 1).when(against, -1).otherwise(0)
+    shape = F.when(secret, F.char_length(text).cast("string")).otherwise(
+        F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), r"\p{Ll}+", "a")
+    )
     return F.struct(
         kind.alias("kind"),
         span["start"].alias("start"),
@@ -273,6 +297,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         "phone": (PHONE, r"\+[0-9]"),
         "number": (NUMBER, "[0-9]{3}[ -][0-9]{2}"),
         "name": (NAME, r"\p{Ll} \p{Lu}\p{Ll}"),
+        "secret": (SECRET, "[A-Za-z0-9_+/-]{20}"),
     }
     columns = {}
     for kind, (pattern, at) in patterns.items():
@@ -290,7 +315,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     # Capitalised words are everywhere: only those that a labeller speaks for count.
     doubtful = F.filter(
-        F.transform(F.concat("number", "name"), _judged),
+        F.transform(F.concat("number", "name", "secret"), _judged),
         lambda s: (s["kind"] != "name") | F.exists(s["votes"], lambda v: v > 0),
     )
     path = f"{new_run_dir(spark, 'personal-data')}/spans"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tessera.llm.columns import map_batches
 from tessera.llm.words import mix, text_slices, word_hashes, word_starts
 
 #: Documents from which the scorer learns, at most.
@@ -228,8 +229,10 @@ def fit_to(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
 
     share = min(1.0, sample / max(sum(counts.values()), 1))
     spread = (F.shiftrightunsigned(F.xxhash64("text"), 11).cast("double") / float(1 << 53)) < share
-    # The limit only matters where copies of one text fill the sample.
-    rows = texts.where(spread).mapInArrow(_learnable, "votes long, features binary").limit(sample).collect()
+    # Copies of one text fall into the sample together, so it can be larger than wanted. Its first
+    # rows by hash don't depend on how the texts are stored.
+    learnable = texts.where(spread).mapInArrow(_learnable, "votes long, features binary")
+    rows = learnable.orderBy(F.xxhash64("features"), "votes").limit(sample).collect()
     features = np.frombuffer(b"".join(bytes(r["features"]) for r in rows), "<f4").reshape(-1, BUCKETS)
     return fit_scorer(features, good[[r["votes"] for r in rows]] if rows else np.zeros(0))
 
@@ -252,18 +255,18 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
             )
 
     kept = docs.select(*(F.col(f"`{c}`") for c in others))
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField("quality", DoubleType())]))
+    return map_batches(kept, run, StructType([*kept.schema, StructField("quality", DoubleType())]))
 
 
 def good_documents(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``docs`` without those that the classifier takes for bad text."""
+    """``docs`` without those that the classifier takes for bad text, or that have no words."""
     weights, bias = fit_to(docs, sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(score_texts(batch.column("text"), weights, bias) > 0))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

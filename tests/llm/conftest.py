@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, quality string, spans int, shard string, digest long, `key` string"
+SCHEMA = "doc_id long, text string, quality string, spans int, shard string, digest long, `key` string, _drops int, `a.b` int"
 
 
 def made_up_texts() -> list[tuple[int | None, str | None]]:
@@ -39,7 +39,7 @@ def texts() -> list[tuple[int | None, str | None]]:
 @pytest.fixture(scope="session")
 def docs(spark, texts):
     """The texts, with columns named like some that the operators add."""
-    rows = [(i, t, "q", 1, "s", 5, "k") for i, t in texts]
+    rows = [(i, t, "q", 1, "s", 5, "k", 2, 3) for i, t in texts]
     return spark.createDataFrame(rows, SCHEMA).repartition(4)
 
 

@@ -34,3 +34,32 @@ def test_rows_without_id_and_repeated_rows(spark, no_docs):
     found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["n_dropped"]) for r in found) == [(0, 0), (4, 0), (4, 0), (5, 1)]
     assert drop_shared_lines(no_docs).count() == 0
+
+
+def test_equal_documents_of_very_many_lines(spark):
+    text = "\n".join(f"line number {n}" for n in range(100_000))
+    rows = drop_shared_lines(spark.createDataFrame([(1, text), (2, text + "\nmore")], "doc_id long, text string"))
+    assert {r["doc_id"]: (len(r["text"]), r["n_dropped"]) for r in rows.collect()} == {1: (len(text), 0), 2: (4, 100_000)}
+
+
+def test_very_common_line_is_split_over_tasks(spark):
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    rows = spark.range(40_000).selectExpr("id as doc_id", "concat('own line number ', id, '\n', 'a very common line') as text")
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        found = drop_shared_lines(rows.repartition(16))
+        assert found.where("n_dropped = 1").count() == 39_999
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

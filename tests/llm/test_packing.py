@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from tessera.llm.packing import best_cuts, pack
+from tessera.llm.packing import best_cuts, pack, packed_documents
 from tessera.llm.tokens import default_vocabulary, encoder
 
 
@@ -29,6 +32,17 @@ def test_every_id_is_in_one_piece(docs, texts):
     assert total >= 0.95 * 256 * len(sequences)
 
 
+def test_ids_are_those_of_the_published_tokenizer(spark, docs, texts, tmp_path):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [*texts[:90], (900, "one<|endoftext|> two<|endoftext|"), (901, "<|endoftext|>"), (902, " \n\n  it's 3.5% ñ")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = {i: [*whole.encode(text or "", add_special_tokens=False).ids, 1] for i, text in texts}
+    for r in packed_documents(spark, str(tmp_path)).collect():
+        part = wanted[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert r["ids_crc32"] == zlib.crc32(np.array(part, "<u4").tobytes())
+        assert r["doc_tokens"] == len(wanted[r["doc_id"]])
+
+
 def test_cuts_cost_the_least():
     draw = np.random.default_rng(2)
     for _ in range(30):

@@ -66,6 +66,34 @@ def test_added_spans_are_mostly_right(spark):
     assert sum(r["wanted"] == r["hit"] for r in got) >= 380
 
 
+def test_secrets_are_told_from_other_long_runs(spark):
+    # Keys, digests and names of files, all made up for this test.
+    pick = random.Random(8)
+    run = lambda letters, n: "".join(pick.choices(letters, k=n))
+    rows = []
+    for n in range(400):
+        digits, mixed = run("0123456789abcdef", 40), run("abcdefghijkABCDEFGHIJK0123456789", 36)
+        value, text = pick.choice(
+            [
+                (digits, 'then token = "{}" here'),
+                (f"ghp_{mixed}", "my secret: {} ok"),
+                (digits[:32], "api_key={} and more"),
+                (digits, "see commit {} of that day"),
+                (digits[:32], "the md5 checksum {} matches"),
+                (f"report_of_the_year_{n}_and_more", "open the file {} now"),
+            ]
+        )
+        secret = any(cue in text for cue in ("token", "secret", "api_key"))
+        rows.append((n, text.format(value), value, secret))
+    docs = spark.createDataFrame(rows, "n long, body string, value string, secret boolean")
+    docs = docs.selectExpr("n", "body as text", "locate(value, body) - 1 as at", "length(value) as size", "secret")
+    found = find_personal_data(docs.union(docs)).collect()
+    hits = [r for r in found if any(tuple(s) == ("secret", r["at"], r["at"] + r["size"]) for s in r["spans"])]
+    right = sum(r["secret"] for r in hits)
+    assert len(found) == 800 and right >= 0.95 * len(hits) and right >= 0.95 * sum(r["secret"] for r in found)
+    assert not any(r["found"] for r in found)
+
+
 def test_all_columns_but_the_text_stay_and_empty_tables_work(docs, no_docs):
     columns = [c for c in docs.columns if c not in ("text", "spans")]
     assert find_personal_data(docs).columns == [*columns, "found", "spans"]
