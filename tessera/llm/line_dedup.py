@@ -32,7 +32,7 @@ def _hashed(key: Column) -> Column:
 
 
 def drop_shared_lines(
-    docs: DataFrame, min_chars: int = 10, min_documents: int = 2
+    docs: DataFrame, min_chars: int = 10, min_documents: int = 2, whole_copies: float | None = None
 ) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` documents hold.
 
@@ -41,6 +41,11 @@ def drop_shared_lines(
     empty line); all other columns stay, and ``n_lines`` and ``n_dropped`` are
     added or replaced. Rows with equal ids count as one document. A row without an
     id counts for nothing and keeps all its lines.
+
+    With ``whole_copies``, a document keeps all lines if at least this part of those that
+    count would go because of one and the same document: it is a copy of that one, which is for
+    a search for similar documents to judge, and all that this left of it would be the
+    lines that were changed.
     """
     spark = docs.sparkSession
     scratch = new_run_dir(spark, "line-dedup")
@@ -63,15 +68,21 @@ def drop_shared_lines(
     drops = (
         held.join(spark.read.parquet(f"{scratch}/shared"), "key")
         .where(F.col("doc_id") > F.col("keeper"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "keeper")
         .agg(F.collect_list("at").alias("drops"))
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("drops")).alias("drops"), F.max(F.size("drops")).alias("from_one"))
     )
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     record = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("record")
     joined = docs.select("doc_id", lines.alias("lines"), record).join(drops, "doc_id", "left")
     places = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(places, "drops"), lambda at: F.get("lines", at))
-    joined = joined.select("record", "lines", F.when(F.col("drops").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
+    whole = F.col("drops").isNull()
+    if whole_copies is not None:
+        counted = F.size(F.filter("lines", lambda line: F.char_length(_line_key(line)) >= min_chars))
+        whole |= F.col("from_one") >= whole_copies * counted
+    joined = joined.select("record", "lines", F.when(whole, F.col("lines")).otherwise(kept).alias("kept"))
     return joined.select(
         *(
             F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"record.`{c}`").alias(c)

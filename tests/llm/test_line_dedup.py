@@ -36,6 +36,14 @@ def test_rows_without_id_and_repeated_rows(spark, no_docs):
     assert drop_shared_lines(no_docs).count() == 0
 
 
+def test_whole_copies_keep_their_lines(spark):
+    a, b = ([f"{name} has line {n}" for n in range(5)] for name in "ab")
+    texts = [a, b, [*a[:4], "changed here", "", "x"], [*a[:2], *b[:2], "the last is own"]]
+    docs = spark.createDataFrame([(n, "\n".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in drop_shared_lines(docs, whole_copies=0.6).collect()}
+    assert found[2] == ("\n".join(texts[2]), 0) and found[3] == ("the last is own", 4)
+
+
 def test_equal_documents_of_very_many_lines(spark):
     text = "\n".join(f"line number {n}" for n in range(100_000))
     rows = drop_shared_lines(spark.createDataFrame([(1, text), (2, text + "\nmore")], "doc_id long, text string"))

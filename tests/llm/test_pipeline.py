@@ -31,3 +31,26 @@ def test_copy_with_four_fifths_of_the_five_word_runs_goes(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
+def test_no_copy_and_no_empty_text_is_left_to_pack(spark, small_dir):
+    """Copies of the table's texts go, and nearly all of those with a word changed in one line: of
+    a few that share lines with several documents, the changed line is left."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("char_length(text) > 300")
+    copies = docs.selectExpr("doc_id + 1000000 as doc_id", "text", "lang", "source", "n_chars")
+    near = docs.selectExpr("doc_id + 2000000 as doc_id", "regexp_replace(text, '[^ ]+$', 'other')", "lang", "source", "n_chars")
+    kept = docs.union(copies).union(near)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, small_dir).checkpoint()
+    assert kept.where("doc_id between 1000000 and 1999999 or trim(text) = '' or text is null").count() == 0
+    assert kept.where("doc_id >= 2000000").count() <= 0.05 * near.count()
+    assert kept.count() > 100
+
+
+def test_odd_tables(spark, docs, no_docs, small_dir):
+    wide = docs.selectExpr("*", "'de' as lang", "'s' as source", "cast(null as bigint) as n_chars")
+    kept, none = wide, wide.where("false")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept, none = (stage(spark, t, small_dir).checkpoint() for t in (kept, none))
+        assert kept.columns == none.columns == wide.columns and none.count() == 0
+    assert kept.where("text is null or text = ''").count() == 0
