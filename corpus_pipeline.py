@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before kept. Its result is stored in
 the shared folder and read again, so a lost executor costs at most one stage's
-work. All stages but the last return the columns of ``documents``.
+work. All stages but the last return the columns of ``documents``, and take others with
+any names. A null or wordless text goes in the first stage, repeated rows count as
+copies of one document, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ SEQUENCE_LENGTH = 2048
 #: Documents are near copies when they share this percentage of their n-grams.
 NEAR_NGRAM, NEAR_PERCENT = 5, 80
 END_ID = 1
+#: A document with this part of its lines from one other is a copy of it.
+COPIED_LINES = 0.5
+#: Other documents go if no more than this part of their text is left without shared lines.
+LEAST_KEPT = 0.05
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +36,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that several documents share stay in one of them; ``n_chars`` follows."""
-    kept = drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Lines that several documents share stay in one of them; ``n_chars`` follows.
+
+    A copy of one other document keeps its lines, so that the next stage finds it whole. A
+    document made of lines from several goes if next to nothing of its text is left.
+    """
+    found = drop_shared_lines(docs.withColumn("n_chars", F.char_length("text").cast("long")), whole_copies=COPIED_LINES)
+    kept = found.where((F.col("n_dropped") == 0) | (F.char_length("text") > LEAST_KEPT * F.col("n_chars")))
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*(f"`{c}`" for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
