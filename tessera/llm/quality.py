@@ -227,12 +227,11 @@ def fit_to(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     counts = {r["votes"]: r["n"] for r in counted.collect()}  # one row for each of 729 codes at most
     good = estimate_quality(counts)
 
-    share = min(1.0, sample / max(sum(counts.values()), 1))
+    # A little less than the limit, so that which texts are picked doesn't depend on how they are
+    # stored: only copies of one text, which are picked together, can exceed it.
+    share = min(1.0, 0.95 * sample / max(sum(counts.values()), 1))
     spread = (F.shiftrightunsigned(F.xxhash64("text"), 11).cast("double") / float(1 << 53)) < share
-    # Copies of one text fall into the sample together, so it can be larger than wanted. Its first
-    # rows by hash don't depend on how the texts are stored.
-    learnable = texts.where(spread).mapInArrow(_learnable, "votes long, features binary")
-    rows = learnable.orderBy(F.xxhash64("features"), "votes").limit(sample).collect()
+    rows = texts.where(spread).mapInArrow(_learnable, "votes long, features binary").limit(sample).collect()
     features = np.frombuffer(b"".join(bytes(r["features"]) for r in rows), "<f4").reshape(-1, BUCKETS)
     return fit_scorer(features, good[[r["votes"] for r in rows]] if rows else np.zeros(0))
 
