@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -745,3 +746,67 @@ def vaccination_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("missing_pct", percent("missing_doses", "reported_doses"))
         .orderBy("location")
     )
+
+
+def vaccination_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses given so far per day, and as a percentage of the population, for the world and each
+    continent.
+
+    All countries count with the continent and population of their latest day that has both,
+    vaccinated or not, so the continents add up to the world on every day.
+    """
+    latest = country_series(spark, data_dir, "population").where(F.col("population").isNotNull())
+    countries = latest.groupBy("location").agg(F.max(F.struct("date", "continent", "population")).alias("r"))
+    countries = countries.select("location", F.col("r.continent").alias("region"), "r.population").checkpoint()
+    people = {r["region"]: r["n"] for r in countries.groupBy("region").agg(F.sum("population").alias("n")).collect()}
+    if not people:
+        return spark.createDataFrame([], "region string, date timestamp_ntz, doses long, population double, coverage_pct double")
+    people["World"] = sum(people.values())
+
+    daily = (
+        country_vaccinations(spark, data_dir)
+        .select("location", "date", "new_vaccinations")
+        .join(countries, "location")
+        .groupBy("date", "region")
+        .agg(F.sum("new_vaccinations").alias("doses"))
+        .groupBy("date")
+        .agg(F.collect_list(F.struct("region", "doses")).alias("given"))
+    )
+    # Every region has a row on every day: the few continents are a list in the query.
+    region = F.explode(F.array(*(F.struct(F.lit(r).alias("region"), F.lit(n).alias("population")) for r, n in people.items())))
+    rows = daily.select("date", "given", region.alias("r")).select("date", "r.*", "given")
+    own = F.filter("given", lambda g: (F.col("region") == "World") | (g["region"] == F.col("region")))
+    today = F.aggregate(own, F.lit(0).cast("long"), lambda total, g: total + F.coalesce(g["doses"], F.lit(0)))
+    so_far = F.sum("today").over(Window.partitionBy("region").orderBy("date"))
+    return rows.withColumn("today", today).select(
+        "region", "date", so_far.alias("doses"), "population", percent(so_far, "population").alias("coverage_pct")
+    ).orderBy("region", "date")
+
+
+def cases_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases per place without negative corrections.
+
+    A correction is taken off the nearest earlier days that still have cases, so each place's
+    sum stays the same; what no earlier day can cover stays where it was reported. A place has
+    at most one row per day, so each fits into one task's memory.
+    """
+    days = case_series(spark, data_dir, "new_cases").withColumnRenamed("new_cases", "reported_cases")
+
+    def correct(place: pd.DataFrame) -> pd.DataFrame:
+        place = place.sort_values("date", ignore_index=True)
+        cases = place["reported_cases"].tolist()
+        open_days: list[int] = []  # earlier days with cases left, the nearest last
+        for today, reported in enumerate(cases):
+            while cases[today] < 0 and open_days:
+                day = open_days[-1]
+                taken = min(cases[day], -cases[today])
+                cases[day] -= taken
+                cases[today] += taken
+                if not cases[day]:
+                    open_days.pop()
+            if reported > 0:
+                open_days.append(today)
+        return place.assign(corrected_cases=cases)
+
+    schema = "location string, date timestamp_ntz, reported_cases double, corrected_cases double"
+    return days.groupBy("location").applyInPandas(correct, schema)

@@ -882,3 +882,58 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 6) ->
     ).fit(points)
     grouped = model.transform(points).withColumn("segment", F.col("cluster") + 1)
     return grouped.select(others.columns).unionByName(others)
+
+
+def yoy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in net revenue against the year before, split into what new, lost and
+    staying customers brought.
+
+    A customer is new in a month if it has no priced order in that month a year earlier, and lost
+    if it has none now. Months without orders in either year are left out. Orders are summed
+    per customer and month first, so a customer with very many orders is one row.
+    """
+    orders = priced_orders(spark, data_dir).where(F.col("order_date").isNotNull())
+    year, month = F.year("order_date"), F.month("order_date")
+    sums = orders.groupBy("customer_id", year.alias("year"), month.alias("month")).agg(
+        _sum_money(F.coalesce("net", F.lit(0))).alias("net")
+    )
+    none = F.lit(None).cast(TOTAL_MONEY)
+    both = sums.select("customer_id", "year", "month", "net", none.alias("before")).union(
+        sums.select("customer_id", F.col("year") + 1, "month", none, "net")
+    )
+    per_customer = both.groupBy("customer_id", "year", "month").agg(
+        F.max("net").alias("net"), F.max("before").alias("before")
+    )
+    is_new, is_lost = F.col("before").isNull(), F.col("net").isNull()
+
+    def part(condition: F.Column) -> F.Column:
+        change = F.coalesce("net", F.lit(0)) - F.coalesce("before", F.lit(0))
+        return _sum_money(F.when(condition, change).otherwise(0))
+
+    parts = per_customer.groupBy("year", "month").agg(
+        part(F.lit(True)).alias("net_change"),
+        part(is_new).alias("from_new"),
+        part(is_lost).alias("from_lost"),
+        part(~is_new & ~is_lost).alias("from_staying"),
+        (F.count("net") * F.count("before") > 0).alias("comparable"),
+    )
+    return parts.where("comparable").drop("comparable").orderBy("year", "month")
+
+
+def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer with orders on several days, whether it has been quiet for longer than it ever
+    was between two of them, as of the latest extract."""
+    days = (
+        current_orders(spark, data_dir)
+        .where(F.col("order_date").isNotNull())
+        .select("customer_id", F.to_date("order_date").alias("day"))
+        .distinct()
+    )
+    # The calendar bounds a customer's days, however many orders it places.
+    earlier = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    today = staged_orders(spark, data_dir).agg(F.to_date(F.max("extracted_at"))).scalar()
+    regulars = days.withColumn("gap", F.date_diff("day", earlier)).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"), F.max("day").alias("last_order_day"), F.max("gap").alias("longest_gap")
+    )
+    quiet = regulars.where("order_days > 1").withColumn("days_quiet", F.date_diff(today, "last_order_day"))
+    return quiet.withColumn("overdue", F.col("days_quiet") > F.col("longest_gap")).orderBy("customer_id")

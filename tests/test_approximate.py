@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import numpy as np
 from tessera.plans import epidemic, sales
 from tessera.sources.epidemic import country_series
 from tessera.sources.orders import current_orders, priced_orders
+from tessera.sources.tables import EPI_DAILY
 
 
 def _rank_ok(values, q, p, tolerance_share=0.01):
@@ -106,3 +108,18 @@ def test_forecast_extends_a_least_squares_line(spark, small_dir):
             assert math.isclose(r.trend_net, trend, rel_tol=1e-6, abs_tol=1e-6)
             assert math.isclose(r.forecast_net, trend + seasonal, rel_tol=1e-6, abs_tol=1e-6)
             assert r.year * 12 + r.month - 1 == m
+
+
+def test_corrections_come_off_the_days_before(spark, tmp_path, small_dir):
+    # Made-up series: each correction is undone one case at a time, from the nearest day back.
+    series = {"A": [5, 3, None, -4, 2, -1], "B": [-2, 4, -6, 3], "C": [0, 1.5, 2], "D": [None, -1]}
+    start = dt.datetime(2021, 3, 1)
+    rows = [(p, start + dt.timedelta(days=n), c) for p, cases in series.items() for n, c in enumerate(cases)]
+    days = spark.createDataFrame([("x", None, p, d, None, None, None if c is None else float(c), None, None) for p, d, c in rows + rows[:3]], EPI_DAILY)
+    days.write.parquet(f"{tmp_path}/epi_daily.parquet")
+    found = {}
+    for r in sorted(epidemic.cases_corrected(spark, str(tmp_path)).toPandas().itertuples(index=False), key=lambda r: (r[0], r[1])):
+        found.setdefault(r[0], []).append(None if r[3] != r[3] else r[3])
+    assert found == {"A": [4, 0, None, 0, 1, 0], "B": [-2, 0, -2, 3], "C": [0, 1.5, 2], "D": [None, -1]}
+    whole = epidemic.cases_corrected(spark, small_dir).groupBy("location").sum("reported_cases", "corrected_cases")
+    assert all(r[1] is None or abs(r[1] - r[2]) < 1e-6 for r in whole.collect())
