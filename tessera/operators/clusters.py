@@ -8,8 +8,8 @@ any record that holds it (hooking, so whole groups merge at once), and then
 every record takes the label of its label, twice (pointer jumping). Long
 chains of shared keys therefore settle in a few rounds rather than one round
 per link. A key shared by very many records is reduced
-by partial aggregation inside each task, so a hot key never gathers its
-records in one place, and no pairs of records are ever emitted.
+by partial aggregation inside each task. Its result goes back to the records by a join
+whose hot partitions Spark can split, and no pairs of records are ever emitted.
 
 Each round's labels are written as Parquet to a scratch folder under the
 session's shared checkpoint folder and read back. That cuts the lineage (a
@@ -31,6 +31,22 @@ from tessera.operators.tables import new_run_dir, remove_own_dir
 log = logging.getLogger(__name__)
 
 
+def _splittable(sums: DataFrame, key: str) -> DataFrame:
+    """``sums``, one row per ``key``, dealt out by something else than ``key``.
+
+    A join on the key then shuffles both sides itself. It would otherwise keep the
+    aggregate's partitions, and Spark can't split the other side's hot ones.
+    """
+    return sums.repartition(F.xxhash64(key))
+
+
+def key_offers(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The smallest label that the keys of each node offer it."""
+    key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+    offers = edges.join(_splittable(key_labels, "key"), "key")
+    return offers.groupBy("node").agg(F.min("key_label").alias("offered"))
+
+
 def connected_by_keys(
     nodes: DataFrame,
     links: DataFrame,
@@ -66,17 +82,7 @@ def connected_by_keys(
         "round-0",
     )
     for rounds in range(1, max_rounds + 1):
-        key_labels = (
-            edges.join(labels, "node", "inner")
-            .groupBy("key")
-            .agg(F.min("label").alias("key_label"))
-        )
-        offered = (
-            edges.join(key_labels, "key", "inner")
-            .groupBy("node")
-            .agg(F.min("key_label").alias("offered"))
-        )
-        offers = labels.join(offered, "node", "left")
+        offers = labels.join(key_offers(edges, labels), "node", "left")
         # Hooking: every node labelled L hands its best offer to L itself, so
         # the whole group moves to the smallest label any member sees, not
         # just the members next to it. Partial aggregation folds a big group
@@ -88,7 +94,7 @@ def connected_by_keys(
         )
         own_hooks = hooks.select(F.col("label").alias("node"), F.col("hook").alias("own_hook"))
         proposed = (
-            offers.join(hooks, "label", "left")
+            offers.join(_splittable(hooks, "label"), "label", "left")
             .join(own_hooks, "node", "left")
             .select(
                 "node",

@@ -101,3 +101,29 @@ def test_long_chains_settle_and_match_union_find(spark):
             first[k] = n
     assert got == {n: find(n) for n in node_ids}
     assert len(set(got.values())) == 3 + 1 + 2
+
+
+def test_spark_splits_a_key_that_most_records_share(spark):
+    from tessera.operators.clusters import key_offers
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        edges = spark.range(0, 40_000, numPartitions=8).selectExpr(
+            "id AS node", "if(id % 10 < 7, 'shared', concat('own', id)) AS key"
+        )
+        offers = key_offers(edges, edges.selectExpr("node", "node AS label"))
+        assert offers.where("offered = 0").count() == 28_000
+        offers.collect()
+        assert "skew=true" in offers._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
