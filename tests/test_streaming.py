@@ -4,6 +4,7 @@ end with the same tables as the batch jobs."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from pathlib import Path
 
@@ -177,3 +178,25 @@ def test_order_stream_survives_files_of_rejected_rows(spark, odd_dir):
     staged = spark.read.schema(ORDER_EXTRACT).parquet(f"{odd_dir}/order_extract.parquet")
     _split_into_files(spark, staged, ORDER_EXTRACT, work / "in", [F.col("customer_id").isNull()])
     assert order_streams.stream_order_upsert(spark, str(work / "in"), str(work / "state")).count() == 0
+
+
+def test_a_small_batch_reads_little_of_a_long_log(spark, tmp_path, monkeypatch):
+    """A base gets buckets by its rows, and a batch few files."""
+    from tessera.streaming import changelog
+
+    monkeypatch.setattr(changelog, "BUCKET_ROWS", 50)
+    log = changelog.ChangeLog(spark, f"{tmp_path}/log", ["k"], changelog.latest_by(["k"], "v"))
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id AS k", "id AS v")
+    log.write(rows.selectExpr("k", "-1L AS v"), 0)
+    assert len(list((tmp_path / "log").rglob("*.parquet"))) == changelog.BUCKETS
+    log.write(rows, 1)
+    log.compact(1)
+    log.write(rows.where("k < 100").selectExpr("k", "v + 1 AS v"), 2)
+
+    keys = spark.createDataFrame([(7,), (19_000,), (30_000,)], "k long")
+    found = log.read_keys(keys)
+    assert sorted((r["k"], r["v"]) for r in found.collect()) == [(7, 7), (7, 8), (19_000, 19_000)]
+    assert len({f.parent.name for f in (tmp_path / "log_base").rglob("*.parquet")}) > 400
+    read = re.findall(r"bucket#\d+ IN \(([\d,]+)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert read and all(len(buckets.split(",")) <= 3 for buckets in read)
+    assert sorted(r["v"] for r in log.read(before_batch=2).collect()) == list(range(20_000))
