@@ -29,6 +29,17 @@ def create_partitioned(spark: SparkSession, rows: DataFrame, partition: str, roo
     return f"{database}.stored"
 
 
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``rows`` belong to; others stay as they are."""
+    spark, setting = rows.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def delete_rows(spark: SparkSession, table: str, doomed: Column, partition: str) -> tuple[int, int]:
     """Delete the rows for which ``doomed`` is true; returns the rows before and after.
 
@@ -38,13 +49,7 @@ def delete_rows(spark: SparkSession, table: str, doomed: Column, partition: str)
     rows, doomed = spark.table(table), F.coalesce(doomed, F.lit(False))
     parts = rows.groupBy(partition).agg(F.count(F.lit(1)).alias("rows"), F.count_if(doomed).alias("doomed")).collect()
     if partly := [p[partition] for p in parts if 0 < p["doomed"] < p["rows"]]:
-        setting = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, "dynamic")
-        try:
-            rows.where(F.col(partition).isin(partly) & ~doomed).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(setting, before)
+        overwrite_partitions(rows.where(F.col(partition).isin(partly) & ~doomed), table)
     if emptied := [p[partition] for p in parts if p["doomed"] == p["rows"]]:
         spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({partition} = '{e}')" for e in emptied))
     before_rows = sum(p["rows"] for p in parts)
