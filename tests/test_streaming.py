@@ -200,3 +200,13 @@ def test_a_small_batch_reads_little_of_a_long_log(spark, tmp_path, monkeypatch):
     read = re.findall(r"bucket#\d+ IN \(([\d,]+)\)", found._jdf.queryExecution().executedPlan().toString())
     assert read and all(len(buckets.split(",")) <= 3 for buckets in read)
     assert sorted(r["v"] for r in log.read(before_batch=2).collect()) == list(range(20_000))
+
+
+def test_catching_up_takes_many_small_files_in_one_batch(spark, odd_dir, tmp_path):
+    for name in ("epi_daily", "epi_vaccinations", "order_extract", "product_prices"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (
+        epi_streams.daily_stream_load,
+    ):
+        files = job(spark, str(tmp_path)).inputFiles()
+        assert {re.search(r"batch_id=(\d+)", f)[1] for f in files} == {"0"}
