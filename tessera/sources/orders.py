@@ -1,9 +1,9 @@
 """Current orders, priced orders and customers, derived from the staged extracts.
 
 Weekly extracts re-send orders, so the order table is the latest row per
-order id. ``latest_per_order`` reduces the staging rows with one hash
-aggregate (map-side partial maxima, then one shuffle on order id) instead of
-a sorting window, so no order's versions ever need to sit together sorted.
+order id. ``latest_per_order`` reduces the staging rows with one aggregate after one
+shuffle on order id. An order's versions lie in different extracts, so partial maxima
+before the shuffle would sort every row and combine next to none.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
     Rows equal in order id and extract are exact copies, so the maximum of
     the struct led by ``extracted_at`` is that row.
     """
-    latest = rows.groupBy("order_id").agg(
+    latest = rows.repartition("order_id").groupBy("order_id").agg(
         F.max(F.struct("extracted_at", *ORDER_FIELDS)).alias("_r")
     )
     return latest.select("order_id", *[f"_r.{c}" for c in ORDER_FIELDS], "_r.extracted_at")

@@ -11,7 +11,7 @@ from tessera.operators.tables import new_run_dir
 from tessera.sources.orders import ORDER_FIELDS, latest_per_order, price_list
 from tessera.sources.tables import ORDER_EXTRACT
 from tessera.streaming.changelog import ChangeLog, latest_by
-from tessera.streaming.epidemic import _read_stream, _run, arriving
+from tessera.streaming.epidemic import CATCH_UP_BYTES, _read_stream, _run, arriving
 
 ORDER_KEY = ["order_id"]
 
@@ -31,6 +31,7 @@ def stream_order_upsert(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
     compact_every: int = 50,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the order table current from extract files arriving in ``source_dir``.
 
@@ -40,15 +41,14 @@ def stream_order_upsert(
     and a replayed batch overwrites its own log folder, so a restart neither
     loses nor repeats rows.
     """
-    stream = _read_stream(spark, source_dir, ORDER_EXTRACT, file_glob, max_files_per_trigger)
+    limits = (max_files_per_trigger, max_bytes_per_trigger)
+    stream = _read_stream(spark, source_dir, ORDER_EXTRACT, file_glob, *limits)
     log = ChangeLog(spark, f"{root}/orders_log", ORDER_KEY, latest_by(ORDER_KEY, "extracted_at"))
     quarantine = ChangeLog(spark, f"{root}/orders_quarantine", ORDER_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates().persist()
-        quarantine.write(rows.where(F.col("customer_id").isNull()), batch_id)
-        log.write(_latest(rows.where(F.col("customer_id").isNotNull())), batch_id)
-        rows.unpersist()
+        quarantine.write(batch.where(F.col("customer_id").isNull()).distinct(), batch_id)
+        log.write(_latest(batch.where(F.col("customer_id").isNotNull())), batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             log.compact(batch_id)
 
@@ -71,7 +71,10 @@ def current_order_table(spark: SparkSession, root: str) -> DataFrame:
 def extract_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the extracts of ``data_dir`` into a fresh root; the order table."""
     return stream_order_upsert(
-        spark, arriving(data_dir, "order_extract"), new_run_dir(spark, "order_extract_stream_upsert")
+        spark,
+        arriving(data_dir, "order_extract"),
+        new_run_dir(spark, "order_extract_stream_upsert"),
+        max_bytes_per_trigger=CATCH_UP_BYTES,
     )
 
 
@@ -108,6 +111,7 @@ def stream_monthly_net(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
     compact_every: int = 50,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Monthly net revenue kept current as order extracts stream in.
 
@@ -118,7 +122,8 @@ def stream_monthly_net(
     corrected order therefore counts only in its latest month with its
     latest values. The monthly figure is the sum of the logged deltas.
     """
-    stream = _read_stream(spark, source_dir, ORDER_EXTRACT, file_glob, max_files_per_trigger)
+    limits = (max_files_per_trigger, max_bytes_per_trigger)
+    stream = _read_stream(spark, source_dir, ORDER_EXTRACT, file_glob, *limits)
     orders_log = ChangeLog(
         spark, f"{root}/orders_log", ORDER_KEY, latest_by(ORDER_KEY, "extracted_at")
     )
