@@ -132,7 +132,7 @@ def stream_monthly_net(
     small_prices = broadcast_if_small(prices)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = _latest(batch.dropDuplicates())
+        newest = _latest(batch)
         held = orders_log.read_keys(newest.select("order_id"), before_batch=batch_id)
         if held is None:
             changed, old = newest, None
@@ -194,4 +194,5 @@ def monthly_net_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         arriving(data_dir, "order_extract"),
         price_list(spark, data_dir),
         new_run_dir(spark, "sales_monthly_net_stream"),
+        max_bytes_per_trigger=CATCH_UP_BYTES,
     )
