@@ -50,7 +50,8 @@ def _versions(spark: SparkSession, data_dir: str, upto: dt.datetime | None) -> D
         rows = rows.where(F.col("extracted_at") <= F.lit(upto).cast("timestamp_ntz"))
     prices = broadcast_if_small(price_list(spark, data_dir))
     listed = (
-        rows.distinct()
+        rows.repartition("order_id")  # serves the window below too
+        .distinct()
         .join(prices, F.col("product") == F.col("product_type"), "left")
         .withColumn("units", whole_units("units_sold"))
         .withColumn("net", (F.col("units") * (F.col("unit_revenue") - F.col("unit_cost"))).cast(TOTAL_MONEY))

@@ -90,3 +90,8 @@ def test_wrong_figures_of_a_dashboard_are_listed(spark, orders_dir):
     ]
     now = figures.net_figures(spark, orders_dir)
     assert figures.validate_dashboard(spark, orders_dir, now).isEmpty()
+
+
+def test_versions_are_shuffled_once(spark, odd_dir):
+    plan = exports._versions(spark, odd_dir, None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
