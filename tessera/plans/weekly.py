@@ -28,7 +28,7 @@ def with_net(orders: DataFrame, prices: DataFrame) -> DataFrame:
 def _changes(rows: DataFrame, before: DataFrame | None, prices: DataFrame) -> DataFrame:
     """Per extract in ``rows``, what it did to the table ``before`` them: numbers of rows by
     kind, and by how much the sales view's rows, known nets and total net grew."""
-    rows = rows.select("order_id", *CHANGE_FIELDS, "last_extract").distinct()
+    rows = rows.select("order_id", *CHANGE_FIELDS, "last_extract").repartition("order_id").distinct()
     seen = rows.withColumn("new", F.lit(True))
     if before is not None:
         held = before.join(rows.select("order_id").distinct(), "order_id", "left_semi")
@@ -68,7 +68,7 @@ def weekly_run(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     root = root or new_run_dir(spark, "sales_weekly_run")
     create_table(spark, "weekly_sales_log", f"{root}/log", spark.createDataFrame([], LOG).schema)
     log = spark.read.parquet(f"{root}/log")
-    rows = staged_orders(spark, data_dir).join(log.select("extracted_at"), "extracted_at", "left_anti").distinct()
+    rows = staged_orders(spark, data_dir).join(log.select("extracted_at"), "extracted_at", "left_anti")
     first = rows.agg(F.min("extracted_at")).first()[0]
     if first is None:
         return log
@@ -80,7 +80,9 @@ def weekly_run(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     table.where("sold = 1").drop("sold").createOrReplaceGlobalTempView("weekly_sales")
 
     good = rows.where(F.col("customer_id").isNotNull()).withColumn("units_sold", whole_units("units_sold"))
-    rejected = rows.groupBy("extracted_at").agg(F.count_if(F.col("customer_id").isNull()).alias("rejected"))
+    # Copies count once. All other rows of an extract become one before they are shuffled.
+    bad = F.when(F.col("customer_id").isNull(), F.struct(*rows.columns)).alias("bad")
+    rejected = rows.select("extracted_at", bad).distinct().groupBy("extracted_at").agg(F.count("bad").alias("rejected"))
     steps = rejected.join(
         _changes(good.withColumnRenamed("extracted_at", "last_extract"), before, prices), "extracted_at", "left"
     ).na.fill(0)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tessera.plans import exports, figures
+from tessera.plans import exports, figures, weekly
 from tessera.sources.tables import ORDER_EXTRACT, PRODUCT_PRICES
 
 FIRST, SECOND = dt.datetime(2021, 3, 1, 6), dt.datetime(2021, 3, 8, 6)
@@ -95,3 +95,10 @@ def test_wrong_figures_of_a_dashboard_are_listed(spark, orders_dir):
 def test_versions_are_shuffled_once(spark, odd_dir):
     plan = exports._versions(spark, odd_dir, None)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_weekly_changes_shuffle_the_orders_once(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/order_extract.parquet").withColumnRenamed("extracted_at", "last_extract")
+    prices = spark.read.parquet(f"{odd_dir}/product_prices.parquet").hint("broadcast")
+    plan = weekly._changes(rows, None, prices)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by order, then by extract
