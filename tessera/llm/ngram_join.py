@@ -12,9 +12,12 @@ The join is exact: no pair of linked documents is missed, at any group size.
    the shuffle key, and since parts hold several n-grams, a passage that many
    documents share does not bring them together.
 3. All classes that share a part with the same smallest class meet in one task,
-   which joins them in a prefix tree (``prefix_tree``). A larger meeting is cut
-   into blocks and every pair of blocks becomes a task of its own.
-4. The groups found there are merged into components.
+   which compares short signatures of their sets. A signature shows how much two
+   sets differ at least, so most classes that only share some text part here.
+4. Those that remain close meet with their whole sets and are joined in a prefix
+   tree (``prefix_tree``). In this step and the one before, a large meeting is cut
+   into blocks and every pair of blocks becomes a meeting of its own.
+5. The groups found there are merged into components.
 
 Documents without words have an empty set and link with nothing. A null text
 is empty; a null id is kept but joins no component. Several rows with one id
@@ -23,7 +26,7 @@ are compared by the text each of them holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,10 @@ from tessera.operators.tables import new_run_dir
 
 #: n-grams that meet in one prefix tree; more are cut into blocks.
 BLOCK_NGRAMS = 400_000
+#: The same for signatures, where each set counts as SET_COST n-grams more.
+BLOCK_SIGNED, SET_COST = 20_000_000, 1_000
+#: Bits of the longest signature.
+LONGEST_SIGNATURE = 1 << 20
 
 _U = np.uint64
 _SEEDS = [_U(0xA24BAED4963EE407), _U(0x9FB21C651E98DF25), _U(0xC2B2AE3D27D4EB4F)]
@@ -66,16 +73,34 @@ def _digests(grams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(grams ^ _SEEDS[0]), firsts) + sizes)
 
 
+def signatures(grams: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    """A string of bits per set; a bit is 1 if an odd number of elements fall on it.
+
+    Two sets differ in at least as many elements as their signatures do in bits. There are
+    two to four bits for each element, a power of two in all, so a longer signature folds
+    into a shorter one.
+    """
+    sizes = np.diff(firsts)
+    widths = 64 << np.searchsorted(1 << np.arange(40), sizes / 32)
+    widths = np.minimum(widths, LONGEST_SIGNATURE)
+    starts = np.concatenate([[0], np.cumsum(widths)])
+    place = grams & np.repeat(widths - 1, sizes).astype(_U)
+    hits = np.bincount(np.repeat(starts[:-1], sizes) + place.astype(np.int64), minlength=starts[-1])
+    data, cuts = np.packbits((hits & 1).astype(bool)), starts // 8
+    return [data[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            counts, digests, signed = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for grams, firsts in _sets(batch.column("text"), size):
                 counts.append(np.diff(firsts))
                 digests.append(_digests(grams, firsts).view(np.int64))
+                signed += signatures(grams, firsts)
+            columns = [pa.array(np.concatenate(counts)), pa.array(np.concatenate(digests)), pa.array(signed, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(digests))],
-                names=["doc_id", "n_shingles", "digest"],
+                [batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "digest", "signature"]
             )
 
     return run
@@ -205,6 +230,102 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _folded(signature: bytes, words: int) -> np.ndarray:
+    bits = np.frombuffer(signature, dtype=_U)
+    while len(bits) > words:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
+def close_groups(sizes: np.ndarray, signed: list[bytes], percent: int) -> np.ndarray:
+    """A group number per set, given by ascending size with their signatures.
+
+    Sets that link are always in one group; others seldom are.
+    """
+    group = np.arange(len(sizes))
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    words = np.array([len(s) // 8 for s in signed])
+    for width in np.unique(words):
+        first, end = np.searchsorted(words, [width, width + 1])
+        bits = np.stack([_folded(s, width) for s in signed[first : ends[end - 1]]], axis=1)
+        for i in range(first, end):
+            others = slice(i + 1, ends[i])
+            differ = np.bitwise_count(bits[:, i + 1 - first : ends[i] - first] ^ bits[:, i - first, None])
+            least = differ.sum(axis=0, dtype=np.int64)
+            # Linked sets differ in at most this part of their elements.
+            close = least * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)
+            joined = np.unique(group[others][close])
+            if len(joined) and (joined != group[i]).any():
+                group[np.isin(group, joined)] = group[i]
+    return group
+
+
+def _part_by_signature(percent: int):
+    """(smallest class of a group, class of the group) for the close groups of every
+    meeting; rows come sorted by meeting and size."""
+
+    def groups(members) -> pa.RecordBatch:
+        sizes, digests, signed = zip(*members, strict=True)
+        classes = np.array(digests, dtype=np.int64)
+        _, group, counts = np.unique(
+            close_groups(np.array(sizes, dtype=np.int64), signed, percent), return_inverse=True, return_counts=True
+        )
+        smallest = np.full(len(counts), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, group, classes)
+        several = counts[group] > 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(smallest[group][several]), pa.array(classes[several])], names=["hub", "digest"]
+        )
+
+    return _each_meeting(lambda meeting, members: groups(members), "size", "digest", "signature")
+
+
+def _each_meeting(found: Callable[[tuple, list], pa.RecordBatch], *columns: str):
+    """``found(meeting, members)`` for every meeting of several; rows come sorted by meeting.
+
+    Meetings are mostly small, so their results leave together.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, members = None, []
+        for batch in batches:
+            ready = []
+            for hub, low, high, *member in zip(
+                *(batch.column(c).to_pylist() for c in ("hub", "low", "high", *columns)), strict=True
+            ):
+                if (hub, low, high) != meeting:
+                    if len(members) > 1:
+                        ready.append(found(meeting, members))
+                    meeting, members = (hub, low, high), []
+                members.append(member)
+            if ready:
+                yield pa.concat_batches(ready)
+        if len(members) > 1:
+            yield found(meeting, members)
+
+    return run
+
+
+def _close_classes(links: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``links``, (hub, class) pairs, between classes whose signatures are close: each class
+    with the smallest one of its group."""
+    members = links.union(links.select("hub", F.col("hub").alias("digest")).distinct()).join(classes, "digest")
+    blocks = members.groupBy("hub").agg(
+        F.ceil(F.sum(F.col("size") + SET_COST) / F.lit(BLOCK_SIGNED)).cast("int").alias("blocks")
+    )
+    mine = F.pmod("digest", "blocks").cast("int")
+    paired = members.join(blocks, "hub").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (
+        paired.select(
+            "hub", F.least(mine, "other").alias("low"), F.greatest(mine, "other").alias("high"), "size", "digest", "signature"
+        )
+        .repartition("hub", "low", "high")
+        .sortWithinPartitions("hub", "low", "high", "size")
+        .mapInArrow(_part_by_signature(percent), "hub long, digest long")
+        .distinct()
+    )
+
+
 def _attach_sets(size: int):
     """One row per class and pair of blocks, with the class's n-gram hashes."""
 
@@ -255,22 +376,7 @@ def _join_trees(percent: int):
             names=["doc_id", "group"],
         )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meeting, members = None, []
-        for batch in batches:
-            for hub, low, high, doc_id, grams in zip(
-                *(batch.column(c).to_pylist() for c in ("hub", "low", "high", "doc_id", "grams")),
-                strict=True,
-            ):
-                if (hub, low, high) != meeting:
-                    if len(members) > 1:
-                        yield groups(meeting, members)
-                    meeting, members = (hub, low, high), []
-                members.append((doc_id, grams))
-        if len(members) > 1:
-            yield groups(meeting, members)
-
-    return run
+    return _each_meeting(groups, "doc_id", "grams")
 
 
 def similar_components(docs: DataFrame, ngram: int = 4, percent: int = 85) -> DataFrame:
@@ -286,13 +392,17 @@ def similar_components(docs: DataFrame, ngram: int = 4, percent: int = 85) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     described = _stored(
-        texts.mapInArrow(_describe(ngram), "doc_id long, n_shingles long, digest long"),
+        texts.mapInArrow(_describe(ngram), "doc_id long, n_shingles long, digest long, signature binary"),
         f"{scratch}/described",
     )
     classes = _stored(
         described.where("n_shingles > 0 and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("class_id"), F.max("n_shingles").alias("size")),
+        .agg(
+            F.min("doc_id").alias("class_id"),
+            F.max("n_shingles").alias("size"),
+            F.first("signature").alias("signature"),
+        ),
         f"{scratch}/classes",
     )
     keys = texts.where("doc_id is not null").mapInArrow(
@@ -305,8 +415,8 @@ def similar_components(docs: DataFrame, ngram: int = 4, percent: int = 85) -> Da
         .distinct()
     )
     links = _stored(links, f"{scratch}/links")
-    members = links.union(links.select("hub", F.col("hub").alias("digest")).distinct()).join(
-        classes, "digest"
+    members = _stored(_close_classes(links, classes, percent), f"{scratch}/close").join(
+        classes.drop("signature"), "digest"
     )
     blocks = members.groupBy("hub").agg(
         F.ceil(F.sum("size") / F.lit(BLOCK_NGRAMS)).cast("int").alias("blocks")

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from tessera.llm.ngram_join import one_of_each_group, similar_components
+from tessera.llm.ngram_join import close_groups, one_of_each_group, signatures, similar_components
 from tessera.llm.prefix_tree import linked_groups
 
 
@@ -62,3 +62,21 @@ def test_prefix_tree_finds_all_links():
             top = [top[a] if t == top[b] else t for t in top]
     pairs = list(itertools.combinations(range(len(sets)), 2))
     assert [group[a] == group[b] for a, b in pairs] == [top[a] == top[b] for a, b in pairs]
+
+
+def test_signatures_part_sets_that_only_share_some_elements():
+    draw = np.random.default_rng(6)
+    shared = draw.integers(0, 2**64, 5000, dtype=np.uint64)
+    sets = []
+    for size in draw.integers(20, 3000, 60):
+        # Half of every set is common to all; each has a near copy of its own.
+        own = np.append(shared[: size // 2], draw.integers(0, 2**64, size - size // 2, dtype=np.uint64))
+        sets += [own, np.append(own[size // 20 :], draw.integers(0, 2**64, size // 30, dtype=np.uint64))]
+    sets.sort(key=len)
+    firsts = np.cumsum([0] + [len(s) for s in sets])
+    group = close_groups(np.diff(firsts), signatures(np.concatenate(sets), firsts), 85)
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            assert group[a] == group[b]
+    assert np.unique(group, return_counts=True)[1].max() <= 8
