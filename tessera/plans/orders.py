@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from tessera.functions import TOTAL_UNITS, whole_units
 from tessera.operators.catalog import create_partitioned, delete_rows
 from tessera.operators.tables import VersionedTable, new_run_dir
-from tessera.sources.orders import ORDER_FIELDS, current_orders, latest_per_order, priced_orders, staged_orders
+from tessera.sources.orders import (
+    ORDER_FIELDS,
+    by_order,
+    current_orders,
+    latest_per_order,
+    priced_orders,
+    staged_orders,
+)
 from tessera.sources.tables import ORDER_EXTRACT
 
 ORDER_TABLE_COLUMNS = ["order_id", "customer_id", "product", "units_sold", "order_date"]
@@ -29,7 +36,7 @@ class ConstraintViolation(ValueError):
 
 
 def _distinct_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_orders(spark, data_dir).dropDuplicates()
+    return by_order(staged_orders(spark, data_dir)).dropDuplicates()
 
 
 def _order_table(orders: DataFrame) -> DataFrame:
@@ -53,17 +60,15 @@ def key_violations(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
     )
-    nulls = per_order.where(F.col("null_customers") > 0).select(
-        F.lit("customer_id_null").alias("rule"),
-        "order_id",
-        F.col("null_customers").cast("bigint").alias("n_rows"),
-    )
-    dups = per_order.where(F.col("rows") > 1).select(
-        F.lit("duplicate_key").alias("rule"),
-        "order_id",
-        F.col("rows").cast("bigint").alias("n_rows"),
+    nulls, rows_of = F.col("null_customers"), F.col("rows")
+    broken = F.array_compact(
+        F.array(
+            F.when(nulls > 0, F.struct(F.lit("customer_id_null").alias("rule"), nulls.alias("n_rows"))),
+            F.when(rows_of > 1, F.struct(F.lit("duplicate_key").alias("rule"), rows_of.alias("n_rows"))),
+        )
     )
-    return nulls.unionByName(dups)
+    found = per_order.where((nulls > 0) | (rows_of > 1)).select("order_id", F.explode(broken).alias("_v"))
+    return found.select("_v.rule", "order_id", "_v.n_rows")
 
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:

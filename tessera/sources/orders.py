@@ -8,6 +8,8 @@ before the shuffle would sort every row and combine next to none.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,29 @@ from tessera.operators.joins import broadcast_if_small
 from tessera.sources.tables import read_table
 
 ORDER_FIELDS = ["customer_id", "product", "units_sold", "order_date"]
+#: Rows of orders that one task sorts or aggregates at a time.
+TASK_ROWS = 500_000
 
 
 def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_extract")
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for ``rows`` of which none gets more as the table grows.
+
+    Spark would size them by compressed bytes, of which small, repetitive rows have few.
+    Rows of a stored table are counted without reading them.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+
+
+def by_order(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``rows`` with those of one order in one task: aggregates, windows and joins by order
+    id, and the removal of copies, then need no other shuffle."""
+    return rows.repartition(tasks or task_count(rows), "order_id")
+
+
 def latest_per_order(rows: DataFrame) -> DataFrame:
     """The row with the greatest ``extracted_at`` per ``order_id``.
 

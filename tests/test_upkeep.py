@@ -19,6 +19,7 @@ from tessera.operators.catalog import add_column, append_rows, create_changeable
 from tessera.operators.reports import Report, View, open_published, publish
 from tessera.operators.tables import VersionedTable
 from tessera.plans import dashboard, epidemic, loads, orders, sales, sheets, weekly
+from tessera.sources import orders as order_sources
 from tessera.sources.tables import EPI_DAILY, ORDER_EXTRACT, LayoutChanged, read_declared
 
 
@@ -448,3 +449,16 @@ def test_units_window_form_equals_group_form(spark, odd_dir):
     per_row = sales.units_per_order_row(spark, odd_dir).select("product", "total_units").distinct()
     grouped = sales.units_by_product(spark, odd_dir)
     assert rows_match(per_row.collect(), grouped.collect())[0]
+
+
+def test_tasks_hold_no_more_orders_as_the_table_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(order_sources, "TASK_ROWS", 100)
+    day = F.lit(dt.datetime(2021, 3, 1)).cast("timestamp_ntz")
+    rows = spark.range(4000).select(
+        F.col("id").alias("order_id"), F.lit(7).cast("long").alias("customer_id"), F.lit("Tea").alias("product"),
+        F.lit(1.0).alias("units_sold"), day.alias("order_date"), day.alias("extracted_at"),
+    )
+    rows.union(rows).write.parquet(f"{scratch}/order_extract.parquet")
+    sizes = orders._distinct_staged(spark, scratch).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in sizes.collect()) < 150
+    assert orders.key_check(spark, scratch).isEmpty()
