@@ -21,9 +21,11 @@ from tessera.sources.orders import (
     ORDER_FIELDS,
     by_order,
     current_orders,
+    in_order,
     latest_per_order,
     priced_orders,
     staged_orders,
+    task_count,
 )
 from tessera.sources.tables import ORDER_EXTRACT
 
@@ -269,26 +271,27 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     bound every window partition.
     """
     rows = _distinct_staged(spark, data_dir).where(F.col("customer_id").isNotNull())
-    by_order = Window.partitionBy("order_id").orderBy("extracted_at")
+    versions_of = Window.partitionBy("order_id").orderBy("extracted_at")
     same = F.lit(True)
     for c in CHANGE_FIELDS:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(by_order))
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(versions_of))
     kept = rows.withColumn("_same", F.coalesce(same, F.lit(False))).where(~F.col("_same"))
-    return kept.withColumn("units_sold", whole_units("units_sold")).select(
+    versions = kept.withColumn("units_sold", whole_units("units_sold")).select(
         *ORDER_TABLE_COLUMNS,
         F.col("extracted_at").alias("valid_from"),
-        F.lead("extracted_at").over(by_order).alias("valid_to"),
-        F.row_number().over(by_order).cast("int").alias("version"),
-    ).orderBy("order_id", "valid_from")
+        F.lead("extracted_at").over(versions_of).alias("valid_to"),
+        F.row_number().over(versions_of).cast("int").alias("version"),
+    )
+    return in_order(versions, task_count(staged_orders(spark, data_dir)), "order_id", "valid_from")
 
 
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each extract changed per order: new, changed (with the changed
     columns) or the same re-sent."""
     rows = _distinct_staged(spark, data_dir).where(F.col("customer_id").isNotNull())
-    by_order = Window.partitionBy("order_id").orderBy("extracted_at")
-    first = F.lag("extracted_at").over(by_order).isNull()
-    differs = {c: ~F.col(c).eqNullSafe(F.lag(c).over(by_order)) for c in CHANGE_FIELDS}
+    versions_of = Window.partitionBy("order_id").orderBy("extracted_at")
+    first = F.lag("extracted_at").over(versions_of).isNull()
+    differs = {c: ~F.col(c).eqNullSafe(F.lag(c).over(versions_of)) for c in CHANGE_FIELDS}
     flagged = rows.select(
         "order_id",
         "extracted_at",

@@ -41,6 +41,11 @@ def by_order(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks or task_count(rows), "order_id")
 
 
+def in_order(rows: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    """``rows`` sorted by ``columns`` in so many tasks."""
+    return rows.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
+
+
 def latest_per_order(rows: DataFrame) -> DataFrame:
     """The row with the greatest ``extracted_at`` per ``order_id``.
 
