@@ -306,14 +306,15 @@ def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     change = F.when(F.col("_new"), "new").when(any_diff, "changed").otherwise("same")
-    return flagged.select(
+    changes = flagged.select(
         "order_id",
         "extracted_at",
         change.alias("change"),
         F.when(F.col("_new") | ~any_diff, F.array().cast("array<string>"))
         .otherwise(names)
         .alias("changed_columns"),
-    ).orderBy("order_id", "extracted_at")
+    )
+    return in_order(changes, task_count(staged_orders(spark, data_dir)), "order_id", "extracted_at")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
