@@ -83,7 +83,7 @@ def refuse_violations(table: DataFrame) -> None:
 
     Also refuses a NULL order id. The check reads at most one violating row.
     """
-    bad = key_violations(table).limit(1).collect()
+    bad = key_violations(by_order(table)).limit(1).collect()
     null_ids = table.where(F.col("order_id").isNull()).limit(1).count()
     if bad or null_ids:
         what = f"{bad[0]['rule']} on order {bad[0]['order_id']}" if bad else "NULL order_id"

@@ -46,13 +46,14 @@ def in_order(rows: DataFrame, tasks: int, *columns: str) -> DataFrame:
     return rows.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
 
 
-def latest_per_order(rows: DataFrame) -> DataFrame:
-    """The row with the greatest ``extracted_at`` per ``order_id``.
+def latest_per_order(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The row with the greatest ``extracted_at`` per ``order_id``, found in so many tasks.
 
     Rows equal in order id and extract are exact copies, so the maximum of
     the struct led by ``extracted_at`` is that row.
     """
-    latest = rows.repartition("order_id").groupBy("order_id").agg(
+    dealt = rows.repartition("order_id") if tasks is None else by_order(rows, tasks)
+    latest = dealt.groupBy("order_id").agg(
         F.max(F.struct("extracted_at", *ORDER_FIELDS)).alias("_r")
     )
     return latest.select("order_id", *[f"_r.{c}" for c in ORDER_FIELDS], "_r.extracted_at")
@@ -64,7 +65,8 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: order_id, customer_id, product, units (rounded half away from
     zero, ``decimal(18,0)``), order_date, extracted_at.
     """
-    latest = latest_per_order(staged_orders(spark, data_dir))
+    staged = staged_orders(spark, data_dir)
+    latest = latest_per_order(staged, task_count(staged))
     return latest.where(F.col("customer_id").isNotNull()).select(
         "order_id",
         "customer_id",
