@@ -131,6 +131,7 @@ def date_column_swap(
     dropped; ``order_date`` ends up fifth. A source with two different dates
     for one order id in its latest extract is refused before anything is written.
     """
+    tasks = task_count(staged_orders(spark, data_dir))
     rows = _distinct_staged(spark, data_dir)
     _refuse_two_dates(rows)
     earliest = rows.groupBy("order_id").agg(
@@ -146,10 +147,10 @@ def date_column_swap(
     store = _table(spark, root, "order_date_column_swap")
     store.replace(table)
 
-    source = latest_per_order(rows).select(
+    source = latest_per_order(rows, tasks).select(
         "order_id", F.col("order_date").alias("new_date")
     )
-    current = store.read()
+    current = by_order(store.read(), tasks)
     added = current.withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
     filled = added.join(source, "order_id", "left").withColumn(
         "order_date", F.coalesce(F.col("new_date"), F.col("order_date"))
