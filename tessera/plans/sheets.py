@@ -14,6 +14,7 @@ from tessera.functions import whole_units
 from tessera.operators.catalog import append_rows
 from tessera.operators.tables import create_table, new_run_dir, path_exists
 from tessera.plans.orders import ConstraintViolation
+from tessera.sources.orders import by_order, task_count
 
 ORDERS = StructType(
     [
@@ -79,14 +80,15 @@ def append_sheets(
         return spark.read.parquet(path), wrong
     _read_cells(sheets, schema).write.parquet(typed)
     rows = spark.read.parquet(typed)
-    keys = rows.groupBy("sheet", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    tasks = task_count(rows)
+    keys = by_order(rows.select("sheet", "order_id"), tasks).groupBy("sheet", "order_id").agg(F.count(F.lit(1)).alias("n"))
     low, high = rows.agg(F.min("order_id"), F.max("order_id")).first()
     held = spark.read.parquet(path).where(F.col("order_id").between(low, high)).select("order_id")
     problems = (
         rows.where("reason is not null")
         .select("sheet", "reason")
         .union(keys.where("n > 1").select("sheet", F.lit("repeated order_id")))
-        .union(held.join(keys, "order_id").select("sheet", F.lit("order_id in the table")))
+        .union(by_order(held, tasks).join(keys, "order_id").select("sheet", F.lit("order_id in the table")))
     )
     refused = {r["sheet"]: r["reason"] for r in problems.groupBy("sheet").agg(F.max("reason").alias("reason")).collect()}
     refused |= dict.fromkeys(_first_come(keys.where(~F.col("sheet").isin(list(refused)))), "order_id in the table")
