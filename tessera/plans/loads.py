@@ -144,7 +144,7 @@ ORDER_KEYS = ["order_id", "customer_id"]
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Append the rows that the table in ``path`` lacks, creating it if need be.
+    """Append those of the distinct ``rows`` that the table in ``path`` lacks, creating it if need be.
 
     Earlier files stay as they are. Only rows of the same extracts are compared, so
     a weekly load reads one week of the table, and loading a file again adds nothing.
@@ -154,7 +154,8 @@ def _append_new(spark: SparkSession, rows: DataFrame, name: str, path: str) -> D
     weeks = [r[0] for r in rows.select(week).distinct().collect()]
     known = [F.lit(w).cast("timestamp_ntz") for w in weeks if w is not None]
     held = spark.read.schema(rows.schema).parquet(path).where(week.isin(known) | week.isNull())
-    rows.subtract(held).write.mode("append").parquet(path)
+    new = rows if held.isEmpty() else rows.subtract(held)
+    new.write.mode("append").parquet(path)
     spark.catalog.refreshTable(name)
     return spark.read.schema(rows.schema).parquet(path)
 
