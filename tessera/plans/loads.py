@@ -29,6 +29,7 @@ from tessera.operators.tables import (
     list_children,
     new_run_dir,
 )
+from tessera.sources.orders import by_order
 from tessera.sources.tables import (
     EPI_DAILY,
     EPI_VACCINATIONS,
@@ -201,7 +202,7 @@ def load_order_extracts(
         part = read_declared(spark, p, ORDER_EXTRACT)
         raw = part if raw is None else raw.unionByName(part)
     missing = [(F.col(c).isNull(), f"{c}_null") for c in ORDER_KEYS]
-    flagged = raw.distinct().withColumn("reason", _reason(missing))
+    flagged = by_order(raw).distinct().withColumn("reason", _reason(missing))
     columns = [c for c in ORDER_EXTRACT.names if c != "extracted_at"]
     root = root or new_run_dir(spark, "order_extract_load")
     return _append_orders(spark, flagged, columns, root, "order_staging")
